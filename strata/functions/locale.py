@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from strata.functions.text import strip
 
 # Day and month with one or two digits, a four-digit year.
-DAY_FIRST_DATE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+DAY_FIRST_DATE = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}\z"
 
 # An optionally signed decimal number with a point (commas already replaced).
-SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+SIGNED_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 MEASURE_TYPE = "decimal(18,4)"
 COORDINATE_TYPE = "decimal(18,6)"

@@ -24,7 +24,7 @@ KEY_SEPARATOR = "|"
 
 # A plain decimal number: optional sign, digits with an optional point and an
 # optional exponent. A comma is never a decimal point here.
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Two numbers closer than this are equal under the tolerant comparison.
 NUMERIC_TOLERANCE = 0.000001

@@ -109,3 +109,89 @@ def merge_loads(history: list[dict], extract: list[dict], keys: list[str], colum
                          _load=t, _file=staged_row["file_name"], _row=staged_row["row_no"])
                 versions.append(v)
     return versions, actions
+
+
+def current(versions: list[dict]) -> list[dict]:
+    return [v for v in versions if v["is_current"]]
+
+
+def snowflake(products, counterparties, counterparty_versions, stores, contracts, transactions) -> dict:
+    """The snowflake from current rows, with every id replaced by the natural
+    key it stands for, so that tables can be compared without ids."""
+    out = {}
+    manufacturers = {p["manufacturer_name"] for p in products if p["manufacturer_name"] is not None}
+    out["manufacturer"] = {(m,) for m in manufacturers}
+    brand = {}
+    for p in products:
+        if p["brand_code"] is None or p["brand_name"] is None or p["manufacturer_name"] not in manufacturers:
+            continue
+        cand = (p["brand_name"], -p["surrogate_key"], p["manufacturer_name"])
+        if p["brand_code"] not in brand or cand < brand[p["brand_code"]]:
+            brand[p["brand_code"]] = cand
+    out["brand"] = {(code, v[0], v[2]) for code, v in brand.items()}
+    codes_by_name = {}
+    for code, v in brand.items():
+        codes_by_name.setdefault(v[0], set()).add(code)
+    groups = set()
+    for p in products:
+        if p["group_name"] is None:
+            continue
+        for code in codes_by_name.get(p["brand_name"], ()):
+            groups.add((p["group_name"], code))
+    out["product_group"] = groups
+    lines = set()
+    for p in products:
+        if p["line_name"] is None:
+            continue
+        for g, code in groups:
+            if g == p["group_name"]:
+                lines.add((p["line_name"], g, code))
+    out["product_line"] = lines
+    strict, product = set(), {}
+    for p in products:
+        code = p["brand_code"]
+        if code in brand and (p["group_name"], code) in groups and p["line_name"] is not None:
+            strict.add((p["line_name"], p["group_name"], code))
+            if (p["line_name"], p["group_name"], code) in lines and p["product_code"] is not None \
+                    and p["product_name"] is not None:
+                cand = (p["product_name"], -p["surrogate_key"], (p["line_name"], p["group_name"], code))
+                if p["product_code"] not in product or cand < product[p["product_code"]]:
+                    product[p["product_code"]] = cand
+    out["product_line_strict"] = strict
+    out["product"] = {(c, v[0], v[2]) for c, v in product.items()}
+    cities = {(c["city_name"], c["region"]) for c in counterparties
+              if c["city_name"] is not None and c["region"] is not None}
+    out["city"] = cities
+    cp = {}
+    for c in counterparties:
+        if c["counterparty_code"] is None or c["counterparty_name"] is None:
+            continue
+        cand = (c["effective_from"], c["surrogate_key"], c)
+        if c["counterparty_code"] not in cp or cand[:2] > cp[c["counterparty_code"]][:2]:
+            cp[c["counterparty_code"]] = cand
+    out["counterparty"] = {
+        (code, c["counterparty_name"], (c["city_name"], c["region"]) if (c["city_name"], c["region"]) in cities
+         else None, c["full_address"]) for code, (_, _, c) in cp.items()
+    }
+    branches = {v["branch_name"] for v in counterparty_versions
+                if v["branch_name"] is not None and v["branch_name"] != ""}
+    out["branch"] = {(b,) for b in branches}
+    out["manager"] = {(c["manager_name"], c["counterparty_code"], c["branch_name"]) for c in counterparties
+                      if c["manager_name"] is not None and c["counterparty_code"] in cp and c["branch_name"] in branches}
+    st = {}
+    for s in stores:
+        if s["store_code"] is None:
+            continue
+        cand = (s["effective_from"], s["surrogate_key"], s)
+        if s["store_code"] not in st or cand[:2] > st[s["store_code"]][:2]:
+            st[s["store_code"]] = cand
+    out["store"] = {(code, s["store_name"], s["address"]) for code, (_, _, s) in st.items()
+                    if s["store_name"] is not None}
+    out["contract"] = {(c["contract_name"], c["store_code"]) for c in contracts
+                       if c["contract_name"] is not None and c["store_code"] is not None}
+    for name, col in [("supplier", "supplier_name"), ("deal_type", "deal_type_name"),
+                      ("delivery_type", "delivery_type_name"), ("transaction_type", "transaction_name")]:
+        out[name] = {(t[col],) for t in transactions if t[col] is not None}
+    out["orders"] = {(t["order_code"], t["order_number"]) for t in transactions
+                     if t["order_code"] is not None and t["order_number"] is not None}
+    return out

@@ -126,3 +126,73 @@ def read_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
     df = spark.read.parquet(table_path(source_dir, PRODUCT_HISTORY_TABLE))
     types = dict(x.split(" ", 1) for x in PRODUCT_HISTORY_DDL.split(", "))
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in types.items()])
+
+
+# Column headers of the source workbooks and the English names they land in.
+SOURCE_HEADERS = {
+    "products": {
+        "Бренд": "brand_name",
+        "ГруппаТовара": "group_name",
+        "КодБренда": "brand_code",
+        "КодТовара": "product_code",
+        "ЛинейкаТовара": "line_name",
+        "Производитель": "manufacturer_name",
+        "Товар": "product_name",
+    },
+    "transactions": {
+        "КодПоставщика": "supplier_code",
+        "%ГодМесяц": "year_month",
+        "№строки": "line_number",
+        "Дата": "date_text",
+        "ТорговаяТочка": "store_name",
+        "КодТовара": "product_code",
+        "Менеджер": "manager_name",
+        "ДокументРеализации": "sales_document",
+        "№заказа": "order_number",
+        "КодЗаказа": "order_code",
+        "ТипТранзакции": "transaction_name",
+        "ВыручкабезНДС": "revenue_without_vat",
+        "НовыйПланВыручка": "planned_revenue",
+        "ОбъемПродажвКоличестве": "quantity_sold",
+        "НовыйПланКоличество": "planned_quantity",
+        "Себестоимость": "cost_price",
+        "ДокументЗаказа": "order_document",
+        "НДС": "vat",
+        "ВыручкасНДС": "revenue_with_vat",
+        "СуммаСкидки": "discount_amount",
+        "ВаловыйДоход": "gross_profit",
+        "ПланВаловыйДоход": "planned_gross_profit",
+        "ЗаказаноШт": "quantity_ordered",
+        "ЗаказаноРуб": "amount_ordered",
+        "ТипСделки": "deal_type_name",
+        "ТипДоставки": "delivery_type_name",
+        "Поставщик": "supplier_name",
+    },
+    "stores": {
+        "АдресДоставки": "address",
+        "ДоговорКонтрагента": "contract_name",
+        "КодТорговойТочки": "store_code",
+        "ТорговаяТочка": "store_name",
+    },
+    "counterparties": {
+        "City": "city_alt",
+        "АдресТТ": "full_address",
+        "Город": "city_name",
+        "Долгота": "longitude",
+        "КодКонтрагента": "counterparty_code",
+        "Контрагент": "counterparty_name",
+        "Менеджер": "manager_name",
+        "Область": "region",
+        "Филиал": "branch_name",
+        "Широта": "latitude",
+    },
+    "contracts": {
+        "КодТорговойТочки": "store_code",
+        "ДоговорКонтрагента": "contract_name",
+    },
+}
+
+
+def staging_schema(entity: Entity) -> str:
+    """Declared schema of a workbook load: source position, then entity columns."""
+    return ", ".join(["file_name string", "row_no int"] + [f"{c} {entity.types.get(c, 'string')}" for c in entity.columns])

@@ -175,13 +175,17 @@ class EntityHistory:
         return self._part(state.tables[-1], ACTION_PART).select(KEY, "action", "changed_columns")
 
     # -- merging ----------------------------------------------------------------
-    def apply(self, state: HistoryState, staged: DataFrame, load_ts: dt.datetime) -> HistoryState:
-        """Merge one snapshot and commit the resulting version."""
+    def apply(
+        self, state: HistoryState, staged: DataFrame, load_ts: dt.datetime, version: int | None = None
+    ) -> HistoryState:
+        """Merge one snapshot and commit the resulting version (by default the
+        version after ``state``; an incremental feed that re-merges a load
+        from an earlier base passes a later, unused version number)."""
         if state.watermark is not None and load_ts < state.watermark:
             raise ValueError(
                 f"{self.entity.name}: load time {load_ts} is earlier than the stored history ({state.watermark})"
             )
-        version = state.version + 1
+        version = state.version + 1 if version is None else version
         done = self.state(version)
         if done:
             return done

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from strata.functions.fingerprint import table_fingerprint as fingerprint_of
 from strata.functions.locale import date_fails, decimal_fails, parse_day_first_date, parse_decimal
 from strata.functions.text import composite_key as composite_key_of
-from strata.functions.text import tolerant_equal
+from strata.functions.text import WHITESPACE, tolerant_equal
 from strata.operators import profile
 from strata.operators.asof import as_of, as_of_join
 from strata.operators.checks import history_defects
@@ -539,3 +539,189 @@ def snowflake_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
                      (F.col("row_count") - F.col("kept_rows")).alias("added_rows"))
         )
     return _union(frames)
+
+
+# -- reference SQL ---------------------------------------------------------------
+# DuckDB SQL stating what some jobs return, over the extract tables registered
+# as views under their table names. Tests compare each job with its SQL.
+_WS_SQL = WHITESPACE.replace("'", "''")
+
+
+def _strip_sql(expr: str) -> str:
+    return f"trim(CAST({expr} AS VARCHAR), '{_WS_SQL}')"
+
+
+def _part_sql(col: str) -> str:
+    s = _strip_sql(col)
+    return (f"CASE WHEN {col} IS NULL OR {s} = '' THEN 'EMPTY' "
+            f"ELSE replace(replace(lower({s}), '\\', '\\\\'), '|', '\\|') END")
+
+
+def _key_sql(cols: list[str]) -> str:
+    return " || '|' || ".join(_part_sql(c) for c in cols)
+
+
+def _decimal_sql(col: str) -> str:
+    t = f"trim(replace(CAST({col} AS VARCHAR), ',', '.'), '{_WS_SQL}')"
+    return f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN TRY_CAST({t} AS DECIMAL(18,4)) END"
+
+
+_DATE_SQL = ("CASE WHEN regexp_full_match(date_text, '[0-9]{1,2}\\.[0-9]{1,2}\\.[0-9]{4}') "
+             "THEN CAST(try_strptime(date_text, '%d.%m.%Y') AS DATE) END")
+
+COMPOSITE_KEY_SQL = f"""
+SELECT file_name, row_no, {_key_sql(TRANSACTIONS.keys)} AS composite_key FROM txn_extract
+"""
+
+_MEASURE_SQL = ",\n  ".join(
+    (f"CAST({m} AS DECIMAL(18,4)) AS {m}" if m in INTEGER_MEASURES else f"{_decimal_sql(m)} AS {m}")
+    for m in MEASURES
+)
+_FAILS_SQL = ", ".join(
+    [f"CASE WHEN date_text IS NOT NULL AND ({_DATE_SQL}) IS NULL THEN 'date' END"]
+    + [f"CASE WHEN {m} IS NOT NULL AND ({_decimal_sql(m)}) IS NULL THEN '{m}' END"
+       for m in MEASURES if m not in INTEGER_MEASURES]
+)
+PARSE_LOCALE_VALUES_SQL = f"""
+SELECT file_name, row_no, {_DATE_SQL} AS date,
+  {_MEASURE_SQL},
+  NULLIF(concat_ws(',', {_FAILS_SQL}), '') AS bad_columns
+FROM txn_extract
+"""
+
+BLANK_KEY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS entity, load_ts, '{k}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {k} IS NOT NULL AND {_strip_sql(k)} = '') AS BIGINT) AS blank_rows, "
+    f"CAST(count(*) FILTER (WHERE {k} IS NULL) AS BIGINT) AS null_rows FROM {e.table} GROUP BY load_ts"
+    for name, e in ENTITIES.items() for k in e.keys
+)
+
+DUPLICATE_KEY_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS entity, load_ts, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(DISTINCT {_key_sql(e.keys)}) AS BIGINT) AS distinct_keys, "
+    f"CAST(count(*) - count(DISTINCT {_key_sql(e.keys)}) AS BIGINT) AS surplus FROM {e.table} GROUP BY load_ts"
+    for name, e in ENTITIES.items()
+)
+
+LATEST_CURRENT_VERSION_SQL = f"""
+SELECT surrogate_key, product_code, effective_from, CAST(n - 1 AS INTEGER) AS surplus_open FROM (
+  SELECT *, row_number() OVER (PARTITION BY k ORDER BY effective_from DESC, surrogate_key DESC) AS rn,
+         count(*) OVER (PARTITION BY k) AS n
+  FROM (SELECT *, {_key_sql(['product_code'])} AS k FROM product_history WHERE is_current)
+) WHERE rn = 1
+"""
+
+CHECK_SCD2_HISTORY_SQL = f"""
+WITH h AS (
+  SELECT *, {_key_sql(['product_code'])} AS k FROM product_history
+), f AS (
+  SELECT surrogate_key,
+    is_current AND count(*) FILTER (WHERE is_current) OVER (PARTITION BY k) > 1 AS multiple_open,
+    effective_to > lead(effective_from) OVER (PARTITION BY k ORDER BY effective_from, surrogate_key) AS overlap,
+    effective_to < effective_from AS inverted,
+    is_current <> (effective_to >= TIMESTAMP '9999-12-31 00:00:00') AS flag_mismatch
+  FROM h
+)
+SELECT surrogate_key, 'multiple_open' AS violation FROM f WHERE multiple_open
+UNION ALL SELECT surrogate_key, 'overlap' FROM f WHERE overlap
+UNION ALL SELECT surrogate_key, 'inverted' FROM f WHERE inverted
+UNION ALL SELECT surrogate_key, 'flag_mismatch' FROM f WHERE flag_mismatch
+"""
+
+VANISHED_TRANSACTION_LINES_SQL = f"""
+WITH k AS (
+  SELECT {_key_sql(TRANSACTIONS.keys)} AS composite_key, load_ts, file_name, row_no, revenue_with_vat FROM txn_extract
+), last AS (
+  SELECT composite_key, load_ts AS last_seen_load_ts, revenue_with_vat FROM (
+    SELECT *, row_number() OVER (PARTITION BY composite_key ORDER BY load_ts DESC, file_name DESC, row_no DESC) AS rn
+    FROM k
+  ) WHERE rn = 1
+)
+SELECT composite_key, last_seen_load_ts, revenue_with_vat FROM last
+WHERE last_seen_load_ts < (SELECT max(load_ts) FROM txn_extract)
+"""
+
+LATE_TRANSACTION_LINES_SQL = f"""
+WITH k AS (
+  SELECT {_key_sql(TRANSACTIONS.keys)} AS composite_key, {_DATE_SQL} AS sale_date, load_ts FROM txn_extract
+), per_key AS (
+  SELECT composite_key, min(sale_date) AS sale_date, min(load_ts) AS first_load_ts
+  FROM k WHERE sale_date IS NOT NULL GROUP BY composite_key
+), due AS (
+  SELECT p.composite_key, p.sale_date, p.first_load_ts,
+         (SELECT min(load_ts) FROM (SELECT DISTINCT load_ts FROM txn_extract) l
+          WHERE CAST(l.load_ts AS DATE) > p.sale_date) AS due_load_ts
+  FROM per_key p
+)
+SELECT composite_key, sale_date, due_load_ts, first_load_ts FROM due WHERE first_load_ts > due_load_ts
+"""
+
+MANAGER_REASSIGNMENTS_SQL = """
+WITH loads AS (
+  SELECT load_ts, lag(load_ts) OVER (ORDER BY load_ts) AS prev_ts FROM (SELECT DISTINCT load_ts FROM counterparty_extract)
+), m AS (
+  SELECT counterparty_code, load_ts,
+         coalesce(array_to_string(list_sort(list_distinct(list(manager_name) FILTER (WHERE manager_name IS NOT NULL))),
+                  '; '), '') AS managers
+  FROM counterparty_extract WHERE counterparty_code IS NOT NULL GROUP BY counterparty_code, load_ts
+)
+SELECT cur.counterparty_code, cur.load_ts, prev.managers AS old_managers, cur.managers AS new_managers
+FROM m cur JOIN loads l ON cur.load_ts = l.load_ts
+JOIN m prev ON prev.counterparty_code = cur.counterparty_code AND prev.load_ts = l.prev_ts
+WHERE prev.managers <> cur.managers
+"""
+
+SCD1_UPSERT_SQL = """
+SELECT CAST(store_code AS BIGINT) AS store_id, store_name, address, last_load_ts FROM (
+  SELECT *, max(load_ts) OVER (PARTITION BY store_code) AS last_load_ts,
+         row_number() OVER (PARTITION BY store_code ORDER BY load_ts DESC, file_name DESC, row_no DESC) AS rn
+  FROM store_extract WHERE store_code IS NOT NULL
+) WHERE rn = 1
+"""
+
+_NUM_SQL = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _tolerant_sql(a: str, b: str) -> str:
+    sa, sb = _strip_sql(a), _strip_sql(b)
+    return (
+        f"CASE WHEN {a} IS NULL AND {b} IS NULL THEN true WHEN {a} IS NULL OR {b} IS NULL THEN false "
+        f"WHEN {a} = {b} THEN true "
+        f"WHEN regexp_full_match({sa}, '{_NUM_SQL}') AND regexp_full_match({sb}, '{_NUM_SQL}') "
+        f"AND abs(TRY_CAST({sa} AS DOUBLE) - TRY_CAST({sb} AS DOUBLE)) < 0.000001 THEN true "
+        f"ELSE lower({sa}) = lower({sb}) END"
+    )
+
+
+TOLERANT_COMPARE_SQL = f"""
+WITH stored AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY effective_from DESC, surrogate_key DESC) AS rn
+    FROM (SELECT *, {_key_sql(['product_code'])} AS k FROM product_history WHERE is_current)
+  ) WHERE rn = 1
+), staged AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY k ORDER BY file_name DESC, row_no DESC) AS rn
+    FROM (SELECT *, {_key_sql(['product_code'])} AS k FROM product_extract
+          WHERE load_ts = (SELECT min(load_ts) FROM product_extract))
+  ) WHERE rn = 1
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT s.k AS composite_key, '{c}' AS column_name, {_tolerant_sql('s.' + c, 'o.' + c)} AS equal "
+    f"FROM staged s JOIN stored o ON s.k = o.k"
+    for c in PRODUCTS.spec.compare
+)
+
+ORACLE_SQL = {
+    "composite_key": COMPOSITE_KEY_SQL,
+    "parse_locale_values": PARSE_LOCALE_VALUES_SQL,
+    "blank_key_profile": BLANK_KEY_PROFILE_SQL,
+    "duplicate_key_profile": DUPLICATE_KEY_PROFILE_SQL,
+    "latest_current_version": LATEST_CURRENT_VERSION_SQL,
+    "check_scd2_history": CHECK_SCD2_HISTORY_SQL,
+    "vanished_transaction_lines": VANISHED_TRANSACTION_LINES_SQL,
+    "late_transaction_lines": LATE_TRANSACTION_LINES_SQL,
+    "manager_reassignments": MANAGER_REASSIGNMENTS_SQL,
+    "scd1_upsert": SCD1_UPSERT_SQL,
+    "tolerant_compare": TOLERANT_COMPARE_SQL,
+}

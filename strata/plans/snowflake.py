@@ -14,6 +14,8 @@ always give the same rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -401,41 +403,50 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
             mode, keys, id_col = REFRESH_RULES[name]
             prev = previous[name].select(*df.columns)
             df = refresh_table(prev, df, mode, keys, id_col)
-        refs[name] = store.write(df, f"{step}/{name}", partition_by)
+        refs[name] = store.write(df, f"{step}/{name}", ("month",) if name == "transaction" else partition_by)
         dims[name] = store.read(refs[name])
 
-    # level 1
-    put("manufacturer", dim_manufacturer(products))
-    put("city", dim_city(counterparties))
-    put("store", dim_store(stores))
-    put("supplier", dim_supplier(transactions))
-    put("branch", dim_branch(view.versions("counterparties")))
-    put("deal_type", dim_deal_type(transactions))
-    put("delivery_type", dim_delivery_type(transactions))
-    put("transaction_type", dim_transaction_type(transactions))
-    put("orders", dim_orders(transactions))
-    # level 2
-    put("brand", dim_brand(products, dims["manufacturer"]))
-    put("counterparty", dim_counterparty(counterparties, dims["city"]))
-    put("contract", dim_contract(contracts))
-    # level 3
-    put("product_group", dim_product_group(products, dims["brand"]))
-    put("manager", dim_manager(counterparties, dims["counterparty"], dims["branch"]))
-    # level 4
-    put("product_line", dim_product_line(products, dims["product_group"]))
-    put("product_line_strict", dim_product_line_strict(products, dims["brand"], dims["product_group"]))
-    # level 5
-    put("product", dim_product(products, dims["brand"], dims["product_group"], dims["product_line"]))
-    put(
-        "product_rejects",
-        product_hierarchy_rejects(products, dims["brand"], dims["product_group"], dims["product_line"]),
-    )
-    # level 6
+    def level(builders: dict) -> None:
+        """Build the tables of one dependency level; they are independent, so
+        their jobs are submitted from parallel threads."""
+        with ThreadPoolExecutor(max_workers=len(builders)) as pool:
+            list(pool.map(lambda item: put(item[0], item[1]()), builders.items()))
+
+    level({
+        "manufacturer": lambda: dim_manufacturer(products),
+        "city": lambda: dim_city(counterparties),
+        "store": lambda: dim_store(stores),
+        "supplier": lambda: dim_supplier(transactions),
+        "branch": lambda: dim_branch(view.versions("counterparties")),
+        "deal_type": lambda: dim_deal_type(transactions),
+        "delivery_type": lambda: dim_delivery_type(transactions),
+        "transaction_type": lambda: dim_transaction_type(transactions),
+        "orders": lambda: dim_orders(transactions),
+        "contract": lambda: dim_contract(contracts),
+    })
+    level({
+        "brand": lambda: dim_brand(products, dims["manufacturer"]),
+        "counterparty": lambda: dim_counterparty(counterparties, dims["city"]),
+    })
+    level({
+        "product_group": lambda: dim_product_group(products, dims["brand"]),
+        "manager": lambda: dim_manager(counterparties, dims["counterparty"], dims["branch"]),
+    })
+    level({
+        "product_line": lambda: dim_product_line(products, dims["product_group"]),
+        "product_line_strict": lambda: dim_product_line_strict(products, dims["brand"], dims["product_group"]),
+    })
+    level({"product": lambda: dim_product(products, dims["brand"], dims["product_group"], dims["product_line"])})
     resolved = resolve_transactions(transactions, dims).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fact, rejects = fact_and_rejects(resolved)
-        put("transaction", fact, ("month",))
-        put("transaction_rejects", rejects)
+        level({
+            "transaction": lambda: fact,
+            "transaction_rejects": lambda: rejects,
+            "product_rejects": lambda: product_hierarchy_rejects(
+                products, dims["brand"], dims["product_group"], dims["product_line"]
+            ),
+        })
     finally:
         resolved.unpersist()
 

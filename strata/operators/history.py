@@ -36,7 +36,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import composite_key, tolerant_equal
+from strata.functions.text import all_true, composite_key, tolerant_equal
 from strata.operators.dedup import last_per_key
 
 END_OF_TIME = dt.datetime(9999, 12, 31, 0, 0, 0)
@@ -108,12 +108,15 @@ def changed_columns(spec: HistorySpec) -> Column:
     """
     if not spec.compare:
         return F.lit("")
+    identical = all_true([F.col(f"{_STG}.{c}").eqNullSafe(F.col(c)) for c in spec.compare])
     staged = F.array(*[F.col(f"{_STG}.{c}").cast("string") for c in spec.compare])
     stored = F.array(*[F.col(c).cast("string") for c in spec.compare])
     names = F.array(*[F.lit(c) for c in spec.compare])
     equal = F.zip_with(staged, stored, lambda a, b: tolerant_equal(a, b))
     differing = F.zip_with(names, equal, lambda n, e: F.when(~e, n))
-    return F.array_join(differing, ",")
+    # Most staged rows repeat their open version exactly; the code-generated
+    # identity test spares them the interpreted per-column lambda.
+    return F.when(identical, F.lit("")).otherwise(F.array_join(differing, ","))
 
 
 def diff_snapshot(open_rows: DataFrame, staged: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -149,19 +152,23 @@ PART = "_part"
 OPEN_PART, CLOSED_PART, ACTION_PART = "open", "closed", "action"
 
 
-def file_offsets(staged: DataFrame, spec: HistorySpec) -> DataFrame:
-    """Per source file, the number of row positions taken by earlier files.
+def file_offsets(diff: DataFrame, spec: HistorySpec) -> DataFrame:
+    """Per source file of the staged winners, the row positions taken by
+    earlier files.
 
-    Surrogate keys of new versions are ``next_key + offset(file) + row_no - 1``:
-    unique, increasing by file then row number, and computed without a global
-    sort. The table has one row per source file of the load.
+    Surrogate keys of new versions are ``next_key + offset(file) + row_no - 1``
+    where a file's width is its largest winning row number: unique and
+    increasing by file then row number, computed without a global sort. The
+    table has one row per source file of the load.
     """
     file_col, row_col = spec.order_cols
-    per_file = staged.groupBy(file_col).agg(F.max(row_col).cast("bigint").alias("__rows"))
-    before = Window.orderBy(file_col).rowsBetween(Window.unboundedPreceding, -1)
-    return per_file.select(
-        F.col(file_col).alias("__file"), F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset")
+    per_file = (
+        diff.where(F.col(_STG).isNotNull())
+        .groupBy(F.col(f"{_STG}.{file_col}").alias("__file"))
+        .agg(F.max(F.col(f"{_STG}.{row_col}")).cast("bigint").alias("__rows"))
     )
+    before = Window.orderBy("__file").rowsBetween(Window.unboundedPreceding, -1)
+    return per_file.select("__file", F.coalesce(F.sum("__rows").over(before), F.lit(0)).alias("__offset"))
 
 
 @dataclass
@@ -203,23 +210,18 @@ def merge_snapshot(
     """
     observed = staged.observe(staged_metrics[0], *staged_metrics[1]) if staged_metrics else staged
     diff = diff_snapshot(open_rows, observed, spec)
-    offsets = F.broadcast(file_offsets(staged, spec))
     file_col, row_col = spec.order_cols
     closing = [CHANGED, DELETED] if close_missing else [CHANGED]
     has_open = F.col(SK).isNotNull()
     closes = has_open & ((F.col(_RANK) > 1) | F.col("action").isin(closing))
+    cached = diff.select(
+        "*",
+        has_open.alias("__has_open"),
+        closes.alias("__closes"),
+        F.col("action").isin(NEW, CHANGED).alias("__opens"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    offsets = F.broadcast(file_offsets(cached, spec))
     new_sk = (F.lit(next_key) + F.col("__offset") + F.col(f"{_STG}.{row_col}") - 1).cast("bigint")
-    cached = (
-        diff.join(offsets, F.col(f"{_STG}.{file_col}") == F.col("__file"), "left")
-        .select(
-            "*",
-            has_open.alias("__has_open"),
-            closes.alias("__closes"),
-            F.col("action").isin(NEW, CHANGED).alias("__opens"),
-            new_sk.alias("__new_sk"),
-        )
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
     t = F.lit(load_ts).cast("timestamp_ntz")
     null_str = F.lit(None).cast("string")
     null_ts = F.lit(None).cast("timestamp_ntz")
@@ -235,9 +237,9 @@ def merge_snapshot(
         null_str.alias("action"),
         null_str.alias("changed_columns"),
     )
-    opened = cached.where(F.col("__opens")).select(
+    opened = cached.where(F.col("__opens")).join(offsets, F.col(f"{_STG}.{file_col}") == F.col("__file")).select(
         F.lit(OPEN_PART).alias(PART),
-        F.col("__new_sk").alias(SK),
+        new_sk.alias(SK),
         *[F.col(f"{_STG}.{c}").alias(c) for c in spec.columns],
         t.alias(FROM),
         end_of_time().alias(TO),

@@ -69,16 +69,17 @@ def parse_decimal(value):
 
 
 def merge_loads(history: list[dict], extract: list[dict], keys: list[str], columns: list[str],
-                close_missing: bool = True) -> tuple[list[dict], list[dict]]:
+                close_missing: bool = True, loads: list | None = None) -> tuple[list[dict], list[dict]]:
     """Apply every load of ``extract`` in load order to ``history``.
 
     Returns the versions (without surrogate keys; each new version carries
     ``_load``, ``_file`` and ``_row`` of its source row) and the actions
-    (load_ts, key, action, changed columns)."""
+    (load_ts, key, action, changed columns). ``loads`` lists the load times
+    when some load may be empty."""
     compare = [c for c in columns if c not in keys]
     versions = [dict(v) for v in history]
     actions = []
-    for t in sorted({r["load_ts"] for r in extract}):
+    for t in sorted(loads if loads is not None else {r["load_ts"] for r in extract}):
         staged = sorted((r for r in extract if r["load_ts"] == t), key=lambda r: (r["file_name"], r["row_no"]))
         winners = {}
         for r in staged:

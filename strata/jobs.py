@@ -24,7 +24,8 @@ from strata.operators import profile
 from strata.operators.asof import as_of, as_of_join
 from strata.operators.checks import history_defects
 from strata.operators.dedup import last_per_key
-from strata.operators.history import CURRENT, FROM, KEY, SK, TO, latest_current_version as latest_open
+from strata.operators.history import FROM, KEY, SK
+from strata.operators.history import latest_current_version as latest_open
 from strata.plans import quality, reports
 from strata.plans.entities import (
     ENTITIES,

@@ -257,4 +257,4 @@ def history_output(df: DataFrame, entity: Entity) -> DataFrame:
     return df.select(*entity.spec.history_columns)
 
 
-__all__ = ["EntityHistory", "HistoryState", "history_output", "KEY", "CLOSED_PART"]
+__all__ = ["EntityHistory", "HistoryState", "history_output", "KEY"]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 import model
 from strata.functions.fingerprint import table_fingerprint
 from strata.functions.text import composite_key, tolerant_equal
-from strata.operators.history import HistorySpec, merge_snapshot
 from strata.plans.history import EntityHistory
 from strata.plans.entities import Entity
 from strata.plans.store import TableStore

@@ -61,3 +61,15 @@ def scd1_upsert(existing: DataFrame, incoming: DataFrame, keys: list[str]) -> Da
         *keys,
         *[F.when(F.col("n.__in"), F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in attrs],
     )
+
+
+def key_lookup(rows: DataFrame, dim: DataFrame, row_col: str, dim_col: str, id_col: str) -> DataFrame:
+    """Attach ``id_col`` of the dimension row whose ``dim_col`` equals the row's
+    ``row_col`` (exact, NULL never matches); rows without a match keep a NULL
+    id so the caller can reject them with a reason instead of losing them.
+    A non-unique lookup attribute resolves to its smallest id, so the lookup
+    never multiplies rows."""
+    lookup = smallest_id_per(dim, dim_col, id_col)
+    if dim_col != row_col:
+        lookup = lookup.withColumnRenamed(dim_col, row_col)
+    return rows.join(lookup, row_col, "left")

@@ -94,7 +94,12 @@ class HistoryState:
 
 
 class EntityHistory:
-    """The history of one entity inside a ``TableStore``."""
+    """The history of one entity inside a ``TableStore``.
+
+    ``on_duplicate`` decides what a business key staged twice in one load
+    does: ``"last"`` keeps its last row by file and row number, ``"error"``
+    refuses the load.
+    """
 
     def __init__(
         self,
@@ -104,7 +109,11 @@ class EntityHistory:
         *,
         close_missing: bool = True,
         prefix: str = "history",
+        on_duplicate: str = "last",
     ):
+        if on_duplicate not in ("last", "error"):
+            raise ValueError("on_duplicate must be 'last' or 'error'")
+        self.on_duplicate = on_duplicate
         self.store = store
         self.entity = entity
         self.spec = entity.spec
@@ -225,6 +234,10 @@ class EntityHistory:
             "open_rows": int(counts["open_rows"]),
         }
         self._log_profile(load_ts, prof, stats)
+        surplus = stats["staged_rows"] - stats["new_keys"] - stats["changed_keys"] - stats["unchanged_keys"]
+        if surplus and self.on_duplicate == "error":
+            # The written version is left uncommitted, so the history stays as it was.
+            raise ValueError(f"{self.entity.name} @ {load_ts}: {surplus} staged rows repeat a business key")
         max_sk = counts.get("max_sk")
         new_state = HistoryState(
             version=version,

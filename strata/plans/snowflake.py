@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from strata.functions.locale import date_fails, decimal_fails, parse_coordinate, parse_day_first_date, parse_decimal
 from strata.operators.dedup import pick_per_key
 from strata.operators.history import FROM, SK
-from strata.operators.modelling import distinct_dimension, distinct_members, smallest_id_per, with_ids
+from strata.operators.modelling import distinct_dimension, distinct_members, key_lookup, with_ids
 from strata.plans.entities import MEASURES
 
 # Fact grain and the order used to keep one row per grain.
@@ -250,10 +250,7 @@ def resolve_transactions(transactions: DataFrame, dims: dict[str, DataFrame]) ->
     the fact grain (1 = kept)."""
     t = transactions
     for _, col, table, dim_col, id_col in FACT_LOOKUPS:
-        lookup = smallest_id_per(dims[table], dim_col, id_col)
-        if dim_col != col:
-            lookup = lookup.withColumnRenamed(dim_col, col)
-        t = t.join(lookup, col, "left")
+        t = key_lookup(t, dims[table], col, dim_col, id_col)
     reason = None
     for why, _, _, _, id_col in FACT_LOOKUPS:
         cond = F.col(id_col).isNull()

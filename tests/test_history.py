@@ -118,3 +118,19 @@ def test_empty_snapshot_closes_everything(spark, warehouses):
     closed = hist.apply(state, empty, t)
     assert hist.open_rows(closed).count() == 0
     assert closed.stats["deleted_keys"] == hist.open_rows(state).count()
+
+
+def test_duplicate_keys_can_refuse_a_load(spark):
+    from strata.plans.entities import ENTITIES
+    from strata.plans.history import EntityHistory
+    from strata.plans.store import TableStore
+    from strata.session import new_work_root
+
+    wh = Warehouse(spark, data_dir("odd"))
+    hist = EntityHistory(TableStore(spark, new_work_root(spark, "strict")), ENTITIES["transactions"],
+                         on_duplicate="error")
+    state = hist.start(wh.extract("transactions").schema)
+    first = wh.load_times("transactions")[0]
+    with pytest.raises(ValueError, match="repeat a business key"):
+        hist.apply(state, wh.staged("transactions", first), first)
+    assert hist.state(1) is None

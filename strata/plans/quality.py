@@ -3,6 +3,7 @@ history defects and cross-layer totals."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -83,21 +84,19 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def snowflake_violations(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Counts of fatal violations in built tables (empty dict when clean)."""
-    uniq = unique_violations(tables).agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    fks = (
-        foreign_key_violations(tables)
-        .where(~reduce(lambda a, b: a | b, [(F.col("child_table") == c) & (F.col("fk_column") == f)
-                                            for c, f in TOLERATED_ORPHANS]))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .first()["n"]
+    """Counts of fatal violations in built tables (empty dict when clean).
+    The two checks are independent jobs and run side by side."""
+    tolerated = reduce(
+        lambda a, b: a | b, [(F.col("child_table") == c) & (F.col("fk_column") == f) for c, f in TOLERATED_ORPHANS]
     )
-    out = {}
-    if uniq:
-        out["unique"] = int(uniq)
-    if fks:
-        out["foreign_key"] = int(fks)
-    return out
+    checks = {
+        "unique": unique_violations(tables),
+        "foreign_key": foreign_key_violations(tables).where(~tolerated),
+    }
+    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
+        counts = dict(zip(checks, pool.map(lambda df: df.agg(F.count(F.lit(1)).alias("n")).first()["n"],
+                                           checks.values())))
+    return {k: int(v) for k, v in counts.items() if v}
 
 
 def revenue_total(df: DataFrame, column: str = "revenue_with_vat", parsed: bool = False) -> F.Column:

@@ -112,17 +112,18 @@ class Warehouse:
             return self._snowflake
 
 
-_REGISTRY: dict[tuple[int, str], Warehouse] = {}
+_REGISTRY: dict[str, Warehouse] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
 def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
     """The session's warehouse over ``source_dir`` (extracts are immutable
-    snapshots, so layers built from them stay valid for the session)."""
-    key = (id(spark), source_dir.rstrip("/"))
+    snapshots, so layers built from them stay valid for the session). A
+    different session gets a warehouse of its own."""
+    key = source_dir.rstrip("/")
     with _REGISTRY_LOCK:
         wh = _REGISTRY.get(key)
-        if wh is None:
+        if wh is None or wh.spark is not spark:
             wh = Warehouse(spark, source_dir)
             _REGISTRY[key] = wh
         return wh

@@ -199,6 +199,11 @@ class EntityHistory:
         if done:
             return done
         staged = staged.select(*self.spec.columns, *self.spec.order_cols)
+        # The staged profile is observed inside a shuffle map stage and only
+        # feeds the load log: a map stage re-run after a lost executor could
+        # count it twice. What the state depends on (the action counts and
+        # the largest surrogate key) is observed on the written rows, in
+        # result tasks, which Spark counts exactly once.
         profile_obs, out_obs = Observation(), Observation()
         profile = [F.count(F.lit(1)).alias("rows")]
         for k in self.spec.keys:

@@ -171,6 +171,31 @@ def history_load_all(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def history_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per entity and load: versions the load opened, versions it closed and
+    versions open after it, read from the written history parts, to watch
+    how fast each history grows."""
+    wh = _wh(spark, source_dir)
+    wh.merge_all()
+    frames = []
+    for name in ENTITIES:
+        for s in wh.history_states(name)[1:]:
+            ref = s.tables[-1]
+            part = wh.store.read(ref).select(
+                F.lit(name).alias("entity"),
+                F.lit(s.load_ts).cast("timestamp_ntz").alias("load_ts"),
+                "_part",
+                FROM,
+            )
+            frames.append(part)
+    load = F.col("load_ts")
+    return _union(frames).groupBy("entity", "load_ts").agg(
+        F.count_if((F.col("_part") == "open") & (F.col(FROM) == load)).cast("bigint").alias("opened_versions"),
+        F.count_if(F.col("_part") == "closed").cast("bigint").alias("closed_versions"),
+        F.count_if(F.col("_part") == "open").cast("bigint").alias("open_versions"),
+    )
+
+
 def row_count_reconcile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged rows of each entity's last load against its open versions."""
     wh = _wh(spark, source_dir)

@@ -134,3 +134,12 @@ def test_duplicate_keys_can_refuse_a_load(spark):
     with pytest.raises(ValueError, match="repeat a business key"):
         hist.apply(state, wh.staged("transactions", first), first)
     assert hist.state(1) is None
+
+
+def test_history_version_counts_follow_the_actions(spark, warehouses):
+    wh = warehouses["odd"]
+    got = {(r["entity"], r["load_ts"]): r for r in jobs.history_version_counts(spark, data_dir("odd")).collect()}
+    for r in jobs.history_load_all(spark, data_dir("odd")).collect():
+        c = got[(r["entity"], r["load_ts"])]
+        assert c["opened_versions"] == r["new_keys"] + r["changed_keys"]
+        assert c["open_versions"] == r["open_rows"]

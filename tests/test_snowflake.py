@@ -148,3 +148,18 @@ def test_top_brands_agree_with_monthly_totals(spark, built):
     sums = {r["brand_name"]: r["t"] for r in monthly.collect()}
     for brand, total in top.items():
         assert sums[brand] == total
+
+
+def test_incremental_refresh_keeps_ids_of_persisting_rows(spark):
+    from strata.plans.snowflake import REFRESH_RULES, CurrentView, build_snowflake
+
+    wh = Warehouse(spark, data_dir("odd"))
+    wh.merge_all()
+    before = {k: wh.store.read(v) for k, v in build_snowflake(wh, CurrentView(wh, back=1), step="before").items()}
+    after = {k: wh.store.read(v) for k, v in build_snowflake(wh, step="after", previous=before).items()}
+    for name in ["manufacturer", "brand", "product_group", "product_line", "product", "orders", "manager"]:
+        _, keys, id_col = REFRESH_RULES[name]
+        old = {tuple(r[k] for k in keys): r[id_col] for r in before[name].collect()}
+        new = {tuple(r[k] for k in keys): r[id_col] for r in after[name].collect()}
+        assert all(new[k] == i for k, i in old.items()), name
+        assert len(set(new.values())) == len(new), name

@@ -416,8 +416,13 @@ def lookup_key_ambiguity(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("dimension_rows") > 1)
             .select(F.col(dim_col).cast("string").alias("key_value"), "dimension_rows")
         )
-        carried = txn.groupBy(F.col(txn_col).cast("string").alias("key_value")).agg(
-            F.count(F.lit(1)).alias("transaction_rows")
+        # Count only the transactions carrying an ambiguous value (a semi join
+        # against the few ambiguous values), not every lookup value.
+        carried = (
+            txn.select(F.col(txn_col).cast("string").alias("key_value"))
+            .join(ambiguous.select("key_value"), "key_value", "left_semi")
+            .groupBy("key_value")
+            .agg(F.count(F.lit(1)).alias("transaction_rows"))
         )
         frames.append(
             ambiguous.join(carried, "key_value", "left").select(

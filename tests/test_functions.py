@@ -10,6 +10,7 @@ from strata.functions.fingerprint import table_fingerprint
 from strata.functions.locale import date_fails, decimal_fails, parse_coordinate, parse_day_first_date, parse_decimal
 from strata.functions.text import composite_key, is_blank, tolerant_equal
 
+# The values in these tables are made up for the tests.
 KEY_CASES = [
     (None, "EMPTY"),
     ("", "EMPTY"),

@@ -15,7 +15,7 @@ from strata.plans.entities import Entity
 from strata.plans.store import TableStore
 from strata.session import new_work_root
 
-# Text built from the characters the rules care about: white space of several
+# Made-up text for the tests, built from the characters the rules care about: white space of several
 # kinds, digits, signs, points, commas, bars, backslashes, Latin and Cyrillic.
 ALPHABET = " \t 　\n0123456789+-.,eE|\\aAbBяЯ"
 texts = st.one_of(st.none(), st.text(alphabet=ALPHABET, max_size=8))
@@ -45,6 +45,7 @@ def test_fingerprint_ignores_order_and_partitioning(spark, rows, rnd):
         assert c["fingerprint"] != a["fingerprint"]
 
 
+# A made-up entity for the tests.
 ENTITY = Entity("things", "things", ["code"], ["code", "name", "qty"], {})
 codes = st.sampled_from(["A", " a", "B", "b ", "C", None, "", "EMPTY", "D|E", "d\\e"])
 values = st.one_of(st.none(), st.sampled_from(["x", "X ", "1", "1.0000001", "01", "y", ""]))

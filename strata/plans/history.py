@@ -239,6 +239,13 @@ class EntityHistory:
             "open_rows": int(counts["open_rows"]),
         }
         self._log_profile(load_ts, prof, stats)
+        expected_open = stats["new_keys"] + stats["changed_keys"] + stats["unchanged_keys"]
+        if not self.close_missing:
+            expected_open += stats["deleted_keys"]
+        if stats["open_rows"] != expected_open:
+            # Open versions must match the keys one to one; the version stays unpublished.
+            raise ValueError(f"{self.entity.name} @ {load_ts}: {stats['open_rows']} open versions "
+                             f"for {expected_open} keys")
         surplus = stats["staged_rows"] - stats["new_keys"] - stats["changed_keys"] - stats["unchanged_keys"]
         if surplus and self.on_duplicate == "error":
             # The written version is left uncommitted, so the history stays as it was.

@@ -22,6 +22,28 @@ REQUIRED_SOURCE_COLUMNS = {
                      "delivery_type_name", "transaction_name"],
 }
 
+# Required (NOT NULL) columns of the built snowflake tables.
+REQUIRED_TABLE_COLUMNS = {
+    "manufacturer": ["manufacturer_id", "manufacturer_name"],
+    "brand": ["brand_id", "brand_code", "brand_name", "manufacturer_id"],
+    "product_group": ["group_id", "group_name", "brand_id"],
+    "product_line": ["line_id", "line_name", "group_id"],
+    "product": ["product_id", "product_code", "product_name", "line_id"],
+    "city": ["city_id", "city_name", "region"],
+    "counterparty": ["counterparty_id", "counterparty_name"],
+    "store": ["store_id", "store_name"],
+    "contract": ["contract_id", "contract_name", "store_id"],
+    "supplier": ["supplier_id", "supplier_name"],
+    "branch": ["branch_id", "branch_name"],
+    "manager": ["manager_id", "manager_name", "counterparty_id", "branch_id"],
+    "deal_type": ["deal_type_id", "deal_type_name"],
+    "delivery_type": ["delivery_type_id", "delivery_type_name"],
+    "transaction_type": ["transaction_type_id", "transaction_name"],
+    "orders": ["order_id", "order_code", "order_number"],
+    "transaction": ["transaction_id", "product_id", "store_id", "supplier_id", "manager_id", "deal_type_id",
+                    "delivery_type_id", "order_id", "transaction_type_id", "date"],
+}
+
 # Unique keys of the snowflake: every id, the natural keys and the fact grain.
 UNIQUE_KEYS = [
     ("manufacturer", ["manufacturer_id"]), ("manufacturer", ["manufacturer_name"]),
@@ -90,6 +112,7 @@ def snowflake_violations(tables: dict[str, DataFrame]) -> dict[str, int]:
         lambda a, b: a | b, [(F.col("child_table") == c) & (F.col("fk_column") == f) for c, f in TOLERATED_ORPHANS]
     )
     checks = {
+        "not_null": _union([null_counts(tables[t], t, cols) for t, cols in REQUIRED_TABLE_COLUMNS.items()]),
         "unique": unique_violations(tables),
         "foreign_key": foreign_key_violations(tables).where(~tolerated),
     }

@@ -163,3 +163,30 @@ def test_incremental_refresh_keeps_ids_of_persisting_rows(spark):
         new = {tuple(r[k] for k in keys): r[id_col] for r in after[name].collect()}
         assert all(new[k] == i for k, i in old.items()), name
         assert len(set(new.values())) == len(new), name
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_cross_layer_laws(spark, built, scale):
+    source = data_dir(scale)
+    totals = {r["layer"]: r for r in jobs.check_layer_totals(spark, source).collect()}
+    assert totals["fact"]["rows"] + totals["rejects"]["rows"] == totals["history"]["rows"]
+    wh, _ = built[scale]
+    last = {name: wh.load_times(name)[-1] for name in ENTITIES}
+    surplus = {r["entity"]: r["surplus"] for r in jobs.duplicate_key_profile(spark, source).collect()
+               if r["load_ts"] == last[r["entity"]]}
+    assert totals["history"]["rows"] == totals["staging"]["rows"] - surplus["transactions"]
+    for r in jobs.row_count_reconcile(spark, source).collect():
+        assert r["difference"] == surplus[r["entity"]]
+        assert r["matches"] is (r["difference"] == 0)
+
+
+def test_not_null_report_counts_current_rows(spark, built):
+    wh, _ = built["odd"]
+    got = {(r["entity"], r["column_name"]): r["null_rows"] for r in jobs.check_not_null(spark, data_dir("odd")).collect()}
+    from strata.plans.quality import REQUIRED_SOURCE_COLUMNS
+
+    for entity, cols in REQUIRED_SOURCE_COLUMNS.items():
+        rows = [r.asDict() for r in wh.current(entity).collect()]
+        for c in cols:
+            n = sum(1 for r in rows if r[c] is None)
+            assert got.get((entity, c), 0) == n

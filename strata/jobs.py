@@ -20,6 +20,7 @@ from strata.functions.fingerprint import table_fingerprint as fingerprint_of
 from strata.functions.locale import date_fails, decimal_fails, parse_day_first_date, parse_decimal
 from strata.functions.text import composite_key as composite_key_of
 from strata.functions.text import WHITESPACE, tolerant_equal
+from strata.functions.time import ntz
 from strata.operators import profile
 from strata.operators.asof import as_of, as_of_join
 from strata.operators.checks import history_defects
@@ -104,7 +105,7 @@ def _actions(wh: Warehouse, name: str) -> DataFrame:
     return _union(
         [
             hist.actions(s).select(
-                F.lit(s.load_ts).cast("timestamp_ntz").alias("load_ts"),
+                ntz(s.load_ts).alias("load_ts"),
                 F.col(KEY).alias("composite_key"),
                 "action",
                 "changed_columns",
@@ -157,7 +158,7 @@ def history_load_all(spark: SparkSession, source_dir: str) -> DataFrame:
         hist = wh.history(name)
         staged.append(wh.extract(name).select(F.lit(name).alias("entity"), "load_ts"))
         for s in wh.history_states(name)[1:]:
-            tag = [F.lit(name).alias("entity"), F.lit(s.load_ts).cast("timestamp_ntz").alias("load_ts")]
+            tag = [F.lit(name).alias("entity"), ntz(s.load_ts).alias("load_ts")]
             actions.append(hist.actions(s).select(*tag, "action"))
             opened.append(hist.open_rows(s).select(*tag))
     counts = _union(actions).groupBy("entity", "load_ts").agg(
@@ -183,7 +184,7 @@ def history_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
             ref = s.tables[-1]
             part = wh.store.read(ref).select(
                 F.lit(name).alias("entity"),
-                F.lit(s.load_ts).cast("timestamp_ntz").alias("load_ts"),
+                ntz(s.load_ts).alias("load_ts"),
                 "_part",
                 FROM,
             )
@@ -499,7 +500,7 @@ def vanished_transaction_lines(spark: SparkSession, source_dir: str) -> DataFram
         F.struct("load_ts", "file_name", "row_no", "revenue_with_vat").alias("r"),
     )
     per_key = keyed.groupBy("composite_key").agg(F.max("r").alias("r"))
-    return per_key.where(F.col("r.load_ts") < F.lit(last).cast("timestamp_ntz")).select(
+    return per_key.where(F.col("r.load_ts") < ntz(last)).select(
         "composite_key", F.col("r.load_ts").alias("last_seen_load_ts"), F.col("r.revenue_with_vat").alias(
             "revenue_with_vat")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.text import composite_key
+from strata.functions.time import ntz
 from strata.operators.dedup import pick_per_key
 from strata.operators.history import FROM, SK, TO
 
@@ -18,7 +19,7 @@ def as_of(history: DataFrame, keys: list[str], at: dt.datetime) -> DataFrame:
     """Each entity as known at ``at``: versions with ``effective_from <= at <
     effective_to`` (whatever ``is_current`` says); where legacy defects leave
     several, the latest ``effective_from``, then the largest surrogate key."""
-    t = F.lit(at).cast("timestamp_ntz")
+    t = ntz(at)
     valid = history.where((F.col(FROM) <= t) & (t < F.col(TO))).withColumn("__key", composite_key(keys))
     best = pick_per_key(valid, ["__key"], [F.col(FROM), F.col(SK)])
     return best.drop("__key")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import composite_key
+from strata.functions.time import ntz
 from strata.operators.history import CURRENT, END_OF_TIME, FROM, SK, TO
 
 
@@ -74,7 +75,7 @@ def history_defects(history: DataFrame, keys: list[str]) -> DataFrame:
     keyed = history.withColumn("__key", composite_key(keys))
     by_key = Window.partitionBy("__key")
     ordered = by_key.orderBy(F.col(FROM), F.col(SK))
-    end = F.lit(END_OF_TIME).cast("timestamp_ntz")
+    end = ntz(END_OF_TIME)
     flagged = keyed.select(
         SK,
         (F.col(CURRENT) & (F.count_if(F.col(CURRENT)).over(by_key) > 1)).alias("multiple_open"),

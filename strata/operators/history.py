@@ -37,6 +37,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import all_true, composite_key, tolerant_equal
+from strata.functions.time import ntz
 from strata.operators.dedup import last_per_key
 
 END_OF_TIME = dt.datetime(9999, 12, 31, 0, 0, 0)
@@ -73,7 +74,7 @@ class HistorySpec:
 
 
 def end_of_time() -> Column:
-    return F.lit(END_OF_TIME).cast("timestamp_ntz")
+    return ntz(END_OF_TIME)
 
 
 def with_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -222,7 +223,7 @@ def merge_snapshot(
     ).persist(StorageLevel.MEMORY_AND_DISK)
     offsets = F.broadcast(file_offsets(cached, spec))
     new_sk = (F.lit(next_key) + F.col("__offset") + F.col(f"{_STG}.{row_col}") - 1).cast("bigint")
-    t = F.lit(load_ts).cast("timestamp_ntz")
+    t = ntz(load_ts)
     null_str = F.lit(None).cast("string")
     null_ts = F.lit(None).cast("timestamp_ntz")
     closes_c = F.col("__closes")

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.functions.text import is_blank
+from strata.functions.time import ntz
 from strata.operators.history import (
     ACTION_PART,
     CHANGED,
@@ -148,7 +149,7 @@ class EntityHistory:
                 bounds,
                 F.max(SK).alias("max_sk"),
                 F.max(FROM).alias("max_from"),
-                F.max(F.when(F.col(TO) < F.lit(END_OF_TIME).cast("timestamp_ntz"), F.col(TO))).alias("max_to"),
+                F.max(F.when(F.col(TO) < ntz(END_OF_TIME), F.col(TO))).alias("max_to"),
             )
             ref = self.store.write(legacy, self._name(), (PART,))
             b = bounds.get

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.time import ntz
 from strata.operators.dedup import last_per_key
 from strata.operators.modelling import distinct_members, insert_if_absent, scd1_upsert
 
@@ -25,7 +26,7 @@ def suppliers_over_loads(wh) -> DataFrame:
     next_id = 1
     for t in wh.load_times("transactions"):
         names = distinct_members(wh.staged("transactions", t), ["supplier_name"]).withColumn(
-            "first_load_ts", F.lit(t).cast("timestamp_ntz")
+            "first_load_ts", ntz(t)
         )
         table = insert_if_absent(table, names, ["supplier_name"], "supplier_id", next_id)
         table = store.read(store.write(table, "maintained/supplier"))
@@ -49,7 +50,7 @@ def stores_over_loads(wh) -> DataFrame:
             F.col("store_code").cast("bigint").alias("store_id"),
             "store_name",
             "address",
-            F.lit(t).cast("timestamp_ntz").alias("last_load_ts"),
+            ntz(t).alias("last_load_ts"),
         )
         table = scd1_upsert(table, incoming, ["store_id"]).select("store_id", "store_name", "address", "last_load_ts")
         table = store.read(store.write(table, "maintained/store"))

@@ -16,6 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.time import ntz
 from strata.operators.history import CURRENT
 from strata.plans.entities import (
     ENTITIES,
@@ -58,7 +59,7 @@ class Warehouse:
         return self._loads[name]
 
     def staged(self, name: str, load_ts: dt.datetime) -> DataFrame:
-        return self.extract(name).where(F.col("load_ts") == F.lit(load_ts).cast("timestamp_ntz"))
+        return self.extract(name).where(F.col("load_ts") == ntz(load_ts))
 
     # -- history ----------------------------------------------------------------
     def history(self, name: str) -> EntityHistory:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import model
 from strata.functions.fingerprint import table_fingerprint
 from strata.functions.text import composite_key, tolerant_equal
+from strata.functions.time import ntz
 from strata.plans.history import EntityHistory
 from strata.plans.entities import Entity
 from strata.plans.store import TableStore
@@ -67,11 +68,11 @@ def test_merging_snapshots_follows_the_model(spark, snapshots):
     extract = spark.createDataFrame(rows, ENTITY.schema_ddl) if rows else spark.createDataFrame([], ENTITY.schema_ddl)
     state = hist.start(extract.schema)
     for t in loads:
-        state = hist.apply(state, extract.where(F.col("load_ts") == F.lit(t).cast("timestamp_ntz")), t)
+        state = hist.apply(state, extract.where(F.col("load_ts") == ntz(t)), t)
     got = [r.asDict() for r in hist.versions(state).collect()]
     want, _ = model.merge_loads([], rows, ENTITY.keys, ENTITY.columns, loads=loads)
     cols = ENTITY.columns + ["effective_from", "effective_to", "is_current"]
     assert Counter(tuple(v[c] for c in cols) for v in got) == Counter(tuple(v[c] for c in cols) for v in want)
     # Applying the last snapshot again changes nothing.
-    again = hist.apply(state, extract.where(F.col("load_ts") == F.lit(loads[-1]).cast("timestamp_ntz")), loads[-1])
+    again = hist.apply(state, extract.where(F.col("load_ts") == ntz(loads[-1])), loads[-1])
     assert again.stats["new_keys"] == again.stats["changed_keys"] == again.stats["deleted_keys"] == 0

@@ -25,10 +25,15 @@ _OUTSIDE = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
 _WORD = re.compile("[^" + re.escape("".join(chr(c) for c in range(128) if not chr(c).isalnum())) + "]+")
 #: Lengths in characters of the word beginnings that can become pattern voters.
 STEMS = (4, 5, 6, 7)
+#: Least share of toxic documents among those that a voter fires on.
+MIN_PRECISION = 0.7
+#: How often an annotation is taken to be right.
+ANNOTATOR = 0.95
 
 
 class Model(NamedTuple):
-    """``voters`` are words, or beginnings of words written with a final ``*``."""
+    """``voters`` are words, or beginnings of words written with a final ``*``. With a ``%``
+    after that, a voter only fires if at least one in a hundred words of the text fits."""
 
     voters: list[str]
     weights: np.ndarray
@@ -36,12 +41,17 @@ class Model(NamedTuple):
 
 
 def _terms(text: str | None) -> set[str]:
-    words = set(_WORD.findall((text or "").lower()))
-    return words | {w[:k] + "*" for w in words for k in STEMS if len(w) >= k}
+    words = _WORD.findall((text or "").lower())
+    stems = Counter(w[:k] + "*" for w in words for k in STEMS if len(w) >= k)
+    return {*words, *stems, *(stem + "%" for stem, n in stems.items() if 100 * n >= len(words))}
 
 
 def _mine(sample: DataFrame, max_voters: int, min_gain: float) -> list[str]:
-    """Terms that occur in far more toxic documents than chance explains, best first."""
+    """Terms that occur in far more toxic documents than chance explains, best first.
+
+    Of a word and its beginnings, one is left out if another finds more toxic and no more
+    clean documents.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
@@ -65,8 +75,16 @@ def _mine(sample: DataFrame, max_voters: int, min_gain: float) -> list[str]:
         hit * F.log(hit / (n * share))
         + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / (n * (1 - share)))).otherwise(0)
     )
-    best = counts.where((hit >= 3) & (hit > 3 * share * n)).withColumn("gain", gain).where(F.col("gain") > min_gain)
-    return [r["term"] for r in best.orderBy(F.desc("gain"), "term").limit(max_voters).collect()]
+    best = counts.where((hit >= 3) & (hit >= MIN_PRECISION * (n + 1))).withColumn("gain", gain).where(F.col("gain") > min_gain)
+    voters: dict[str, tuple[int, int]] = {}
+    for r in best.orderBy(F.desc("gain"), F.desc(F.length("term")), "term").limit(10 * max_voters).collect():
+        word = r["term"].rstrip("*%")
+        if len(voters) < max_voters and not any(
+            toxic >= r["toxic"] and clean <= r["clean"] and (word.startswith(v.rstrip("*%")) or v.startswith(word))
+            for v, (toxic, clean) in voters.items()
+        ):
+            voters[r["term"]] = (r["toxic"], r["clean"])
+    return list(voters)
 
 
 def _stem_ends(words: Words, chars: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,10 +96,11 @@ def _stem_ends(words: Words, chars: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 class _Votes:
-    """Finds the voters' hits in whole batches of texts."""
+    """Counts how often each voter fires, over whole batches of texts."""
 
     def __init__(self, voters: list[str]) -> None:
-        self.tables = []
+        self.tables, self.often = [], np.array([v.endswith("%") for v in voters], bool)
+        voters = [v.removesuffix("%") for v in voters]
         for chars in (0, *STEMS):
             own = [(v.rstrip("*"), i) for i, v in enumerate(voters) if (len(v) - 1 if v.endswith("*") else 0) == chars]
             if own:
@@ -90,8 +109,8 @@ class _Votes:
                 order = np.argsort(keys)
                 self.tables.append((chars, keys[order], np.array([i for _, i in own])[order]))
 
-    def hits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Row and voter of each hit, and the number of words of each row."""
+    def features(self, texts: pa.Array) -> np.ndarray:
+        """Per text: hits of each voter, all hits, and hits per hundred words, on a log scale."""
         words = split_words(pc.utf8_lower(pc.fill_null(texts, "")), _OUTSIDE)
         spans, rows, voters = SpanHash(words.data), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for chars, keys, index in self.tables:
@@ -102,40 +121,36 @@ class _Votes:
             hit = keys[at] == found
             rows.append(words.row[which[hit]])
             voters.append(index[at[hit]])
-        return np.concatenate(rows), np.concatenate(voters), np.bincount(words.row, minlength=len(texts))
-
-
-def _features(rows: np.ndarray, voters: np.ndarray, lengths: np.ndarray, m: int) -> np.ndarray:
-    """Per text: hits of each voter, all hits, and hits per hundred words, on a log scale."""
-    counts = np.bincount(rows * m + voters, minlength=len(lengths) * m).reshape(len(lengths), m) if m else np.zeros((len(lengths), 0))
-    total = counts.sum(axis=1)
-    rate = 100 * total / np.maximum(lengths, 20)
-    return np.column_stack([np.minimum(np.log1p(counts), 1.5), np.log1p(total), np.log1p(rate)])
+        n, m, length = len(texts), len(self.often), np.bincount(words.row, minlength=len(texts))
+        counts = np.bincount(np.concatenate(rows) * m + np.concatenate(voters), minlength=n * m).reshape(n, m)
+        counts[(100 * counts < length[:, None]) & self.often] = 0
+        total = counts.sum(axis=1)
+        return np.column_stack(
+            [np.minimum(np.log1p(counts), 1.5), np.log1p(total), np.log1p(100 * total / np.maximum(length, 20))]
+        )
 
 
 def _posterior(votes: np.ndarray, gold: np.ndarray, steps: int = 30) -> np.ndarray:
     """Probability of toxic per document under a generative model of the votes.
 
-    Given the true label, each voter fires with a rate of its own; the annotation is one more,
-    very reliable voter. The rates and the labels are estimated in turn. Voters that still fire
+    Given the true label, each voter fires with a rate of its own, and the annotation is right
+    with probability ANNOTATOR. Rates and labels are estimated in turn. Voters that still fire
     together within a label share their evidence: each counts by one over the sum of its
     correlations.
     """
-    votes = np.column_stack([votes, gold]).astype(float)
-    label = 0.9 * gold + 0.05
-    weight = np.ones(votes.shape[1])
-    for step in range(steps):
-        p1 = (label @ votes + 0.5) / (label.sum() + 1)
-        p0 = ((1 - label) @ votes + 0.5) / ((1 - label).sum() + 1)
-        p1, p0 = np.clip(p1, 1e-3, 1 - 1e-3), np.clip(p0, 1e-3, 1 - 1e-3)
-        if step % 10 == 0:
-            rest = votes - np.outer(label, p1) - np.outer(1 - label, p0)
-            spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
-            together = np.abs(rest.T @ rest) / len(rest) / np.outer(spread, spread)
-            weight = 1 / np.where(together > 0.1, together, 0).sum(axis=1).clip(1)
+    votes = votes.astype(float)
+    annotation = np.log(ANNOTATOR / (1 - ANNOTATOR)) * (2 * gold - 1)
+    label = np.where(gold == 1, ANNOTATOR, 1 - ANNOTATOR)
+    for _ in range(steps):
+        p1 = (label @ votes + 0.1) / (label.sum() + 1)
+        p0 = ((1 - label) @ votes + 0.1) / ((1 - label).sum() + 1)
+        rest = votes - np.outer(label, p1) - np.outer(1 - label, p0)
+        spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
+        together = (rest.T @ rest) / len(rest) / np.outer(spread, spread)
+        weight = 1 / np.where(together > 0.1, together, 0).sum(axis=1).clip(1)
         odds = votes @ (weight * np.log(p1 / p0)) + (1 - votes) @ (weight * np.log((1 - p1) / (1 - p0)))
         prior = np.clip(label.mean(), 1e-3, 1 - 1e-3)
-        label = 1 / (1 + np.exp(-np.clip(odds + np.log(prior / (1 - prior)), -30, 30)))
+        label = 1 / (1 + np.exp(-np.clip(odds + annotation + np.log(prior / (1 - prior)), -30, 30)))
     return label
 
 
@@ -175,13 +190,14 @@ def learn_toxicity(
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _Votes(voters)
         for batch in slices(batches):
-            x = _features(*finder.hits(batch.column("text")), len(voters))
+            x = finder.features(batch.column("text"))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("toxic"), pa.array(list(x.astype(np.float32).tobytes()[i * 4 * x.shape[1] : (i + 1) * 4 * x.shape[1]] for i in range(len(x))), pa.binary())],
+                [batch.column("id"), batch.column("toxic"), pa.array([r.tobytes() for r in x.astype(np.float32)], pa.binary())],
                 ["id", "toxic", "x"],
             )
 
-    rows = sample.select(F.col("id").cast("bigint"), "toxic", "text").mapInArrow(vote, "id bigint, toxic int, x binary").orderBy("id").toPandas()
+    votes = sample.select(F.col("id").cast("bigint"), "toxic", "text").mapInArrow(vote, "id bigint, toxic int, x binary")
+    rows = votes.orderBy("id", "x").toPandas()
     width = len(voters) + 2
     if not len(rows):
         return Model([], np.zeros(2), -3.0)
@@ -200,7 +216,7 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = _Votes(model.voters)
         for batch in slices(batches):
-            x = _features(*finder.hits(batch.column("text")), len(model.voters))
+            x = finder.features(batch.column("text"))
             p = 1 / (1 + np.exp(-np.clip(x @ model.weights + model.bias, -30, 30)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(p, pa.float64())], ["doc_id", "score"])
 
@@ -215,7 +231,7 @@ def drop_toxic(docs: DataFrame, model: Model, text_col: str = "text", threshold:
         finder = _Votes(model.voters)
         cut = np.log(threshold / (1 - threshold))
         for batch in slices(batches, text_col):
-            x = _features(*finder.hits(batch.column(text_col)), len(model.voters))
+            x = finder.features(batch.column(text_col))
             yield batch.filter(pa.array(x @ model.weights + model.bias < cut))
 
     return docs.mapInArrow(clean, docs.schema)

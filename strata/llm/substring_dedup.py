@@ -142,7 +142,7 @@ def _batch(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
 
 
 _SYMBOLS = "doc_id bigint, symbol bigint"
-_WINDOWS = "doc_id bigint, start bigint, size bigint, hash bigint, proof bigint"
+_WINDOWS = "doc_id bigint, start bigint, size bigint, hash bigint, proof int"
 
 
 def _symbols(docs: DataFrame, width: int) -> DataFrame:
@@ -181,12 +181,12 @@ def _open_windows(docs: DataFrame, width: int) -> DataFrame:
             own = np.flatnonzero(p.whole & (np.cumsum(inside[:-1]) == 0))
             own = own[_among(marked[own], later) | _among(marked[own], shared)]
             row = np.concatenate([p.words.row[own], p.passage_row[known]])
-            nothing = pa.nulls(len(begin), pa.int64())
-            hashes = [window_hashes(p.hashes, width, seed)[own].view(np.int64) for seed in (0, 1 << 20)]
+            hashes = window_hashes(p.hashes, width)[own].view(np.int64)
+            proofs = window_hashes(p.hashes, width, 1 << 20)[own].view(np.int64).astype(np.int32)
             yield _batch(
                 _WINDOWS, batch.column("doc_id").take(pa.array(row)), np.concatenate([own, begin]) - first[row],
                 np.concatenate([np.ones(len(own), np.int64), end - begin]),
-                *(pa.concat_arrays([pa.array(h), nothing]) for h in hashes),
+                *(pa.concat_arrays([pa.array(h), pa.nulls(len(begin), pa.array(h).type)]) for h in (hashes, proofs)),
             )
 
     return docs.mapInArrow(emit, _WINDOWS)
@@ -239,16 +239,20 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     symbols = keep(_symbols(named, width), "symbols")
     shared = symbols.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    known = symbols.join(shared, "symbol").groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("doc_id") > F.col("low"), F.col("symbol"))).alias("later"),
-        F.collect_list(F.when(F.col("doc_id") == F.col("low"), F.col("symbol"))).alias("first"),
+    known = keep(
+        symbols.join(shared, "symbol").groupBy("doc_id").agg(
+            F.collect_list(F.when(F.col("doc_id") > F.col("low"), F.col("symbol"))).alias("later"),
+            F.collect_list(F.when(F.col("doc_id") == F.col("low"), F.col("symbol"))).alias("first"),
+        ),
+        "shared-symbols",
     )
     windows = keep(_open_windows(named.join(known, "doc_id"), width), "windows")
     compared = windows.where("hash IS NOT NULL")
     origin = compared.groupBy("hash", "proof").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
     repeats = compared.join(origin.drop("high"), ["hash", "proof"]).where("doc_id > low").select("doc_id", "start", "size")
-    marks = repeats.union(windows.where("hash IS NULL").select("doc_id", "start", "size")).groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")
+    marks = repeats.union(windows.where("hash IS NULL").select("doc_id", "start", "size"))
+    marks = keep(
+        marks.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")), "repeats"
     )
     schema = "doc_id bigint, text string, n_words bigint, n_removed bigint"
 

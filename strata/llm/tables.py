@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import new_work_root
 
+#: Spark's setting to delete a query's shuffle files as soon as the query ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -14,8 +17,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def keep(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once to the session's shared checkpoint folder and read it back.
 
-    Later steps then neither repeat its work nor depend on the executors that did it.
+    Later steps then neither repeat its work nor depend on the executors that did it, and the
+    shuffle files behind it are deleted at once.
     """
-    path = new_work_root(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path, before = new_work_root(spark, purpose), spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)

@@ -54,7 +54,8 @@ def dedup_lines(
     # A document sends each line once, so rows are documents unless an id repeats; the
     # few lines that reach the threshold by rows are then counted by distinct ids.
     often = found.groupBy("line").agg(F.count("*").alias("n"), F.max("doc_id").alias("last")).where(F.col("n") >= min_docs)
-    pairs = keep(found.join(often.select("line", "last"), "line").distinct(), "shared-lines")
+    often = keep(often.select("line", "last"), "frequent-lines")
+    pairs = keep(found.join(often, "line").distinct(), "shared-lines")
     shared = pairs.groupBy("line").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).select("line")
     drops = (
         pairs.where("doc_id < last").join(shared, "line").groupBy("doc_id").agg(F.collect_list("line").alias("drops"))

@@ -192,6 +192,11 @@ def _open_windows(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(emit, _WINDOWS)
 
 
+def _origins(found: DataFrame, key: list[str]) -> DataFrame:
+    """The first document, ``low``, of every key that several documents have."""
+    return found.groupBy(*key).agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").drop("high")
+
+
 def _repeats_inside(p: Parsed, width: int) -> np.ndarray:
     """Windows that occur earlier in the same text."""
     marked = p.keys[p.starts] ^ _salt(p.words.row[p.starts])
@@ -237,19 +242,21 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     named = docs.where("doc_id IS NOT NULL")
 
+    # Groups are reduced to one row each and written before the join, so that Spark can split
+    # the rows of a symbol or window that very many documents share.
     symbols = keep(_symbols(named, width), "symbols")
-    shared = symbols.groupBy("symbol").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    shared = keep(_origins(symbols, ["symbol"]), "shared-symbols")
     known = keep(
         symbols.join(shared, "symbol").groupBy("doc_id").agg(
             F.collect_list(F.when(F.col("doc_id") > F.col("low"), F.col("symbol"))).alias("later"),
             F.collect_list(F.when(F.col("doc_id") == F.col("low"), F.col("symbol"))).alias("first"),
         ),
-        "shared-symbols",
+        "known-symbols",
     )
     windows = keep(_open_windows(named.join(known, "doc_id"), width), "windows")
     compared = windows.where("hash IS NOT NULL")
-    origin = compared.groupBy("hash", "proof").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
-    repeats = compared.join(origin.drop("high"), ["hash", "proof"]).where("doc_id > low").select("doc_id", "start", "size")
+    origins = keep(_origins(compared, ["hash", "proof"]), "window-origins")
+    repeats = compared.join(origins, ["hash", "proof"]).where("doc_id > low").select("doc_id", "start", "size")
     marks = repeats.union(windows.where("hash IS NULL").select("doc_id", "start", "size"))
     marks = keep(
         marks.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")), "repeats"

@@ -22,7 +22,7 @@ def job_names() -> list[str]:
     return sorted(
         name for name, fn in vars(jobs).items()
         if inspect.isfunction(fn) and not name.startswith("_") and fn.__module__ == jobs.__name__
-        and list(inspect.signature(fn).parameters) == ["spark", "source_dir"]
+        and list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]
     )
 
 
@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("source_dir", nargs="?", help="folder holding the extract tables")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--root", help="folder that keeps the warehouse between runs (warehouse_run)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
     names = job_names()
@@ -42,7 +43,10 @@ def main(argv: list[str] | None = None) -> int:
     from pyspark.sql import SparkSession
 
     spark = SparkSession.builder.appName(f"strata {args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    job = getattr(jobs, args.job)
+    if args.root and "root" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} does not keep a warehouse")
+    result = job(spark, args.source_dir, **({"root": args.root} if args.root else {}))
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -536,12 +536,14 @@ def scd1_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # -- whole runs ------------------------------------------------------------------
-def warehouse_run(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_run(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Every load through staging, history and snowflake, with all checks;
-    row counts per layer and table. Restartable: finished steps are kept."""
+    row counts per layer and table. ``root`` is where the warehouse is stored:
+    a later run with the same root resumes after the last finished step and
+    adds the loads that have arrived since."""
     from strata.plans.pipeline import run
 
-    return run(_wh(spark, source_dir))
+    return run(warehouse_for(spark, source_dir, root))
 
 
 def snowflake_incremental(spark: SparkSession, source_dir: str) -> DataFrame:

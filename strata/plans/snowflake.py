@@ -270,7 +270,10 @@ def resolve_transactions(transactions: DataFrame, dims: dict[str, DataFrame]) ->
         *parsed_measures(),
         reason.alias("reason"),
     )
-    grain = Window.partitionBy(*FACT_GRAIN).orderBy(F.col("date_text").asc(), F.col(SK).desc())
+    # Only valid rows compete for a grain; each rejected row stands alone, so
+    # rejects neither displace a valid row nor pile up under missing ids.
+    alone = F.when(F.col("reason").isNotNull(), F.col(SK))
+    grain = Window.partitionBy(alone, *FACT_GRAIN).orderBy(F.col("date_text").asc(), F.col(SK).desc())
     rank = F.when(F.col("reason").isNull(), F.row_number().over(grain))
     return resolved.withColumn("grain_rank", rank)
 
@@ -282,11 +285,10 @@ FACT_COLUMNS = [
 
 
 def fact_and_rejects(resolved: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split resolved transactions into fact rows (ids assigned by surrogate
-    key order, plus a ``month`` partition column) and reject rows."""
+    """Split resolved transactions into fact rows (identified by the surrogate
+    key of their history version, plus a ``month`` partition column) and reject rows."""
     kept = resolved.where(F.col("grain_rank") == 1)
-    fact = with_ids(kept.select(SK, *FACT_COLUMNS[1:]), "transaction_id", [SK])
-    fact = fact.select(*FACT_COLUMNS, F.trunc("date", "month").alias("month"))
+    fact = kept.select(F.col(SK).alias("transaction_id"), *FACT_COLUMNS[1:], F.trunc("date", "month").alias("month"))
     rejects = resolved.where(F.col("reason").isNotNull() | (F.col("grain_rank") > 1)).select(
         "order_code",
         "product_code",
@@ -306,6 +308,10 @@ class CurrentView:
         self.wh = wh
         self.back = back
 
+    def label(self) -> str:
+        """Names the history versions that this view shows."""
+        return "-".join(str(self._state(name).version) for name in self.wh.entities())
+
     def _state(self, name: str):
         states = self.wh.history_states(name)
         return states[max(0, len(states) - 1 - self.back)]
@@ -343,17 +349,23 @@ REFRESH_RULES = {
     "product_line": ("insert", ["line_name", "group_id"], "line_id"),
     "product_line_strict": ("insert", ["line_name", "group_id"], "line_id"),
     "product": ("upsert", ["product_code"], "product_id"),
-    "transaction": ("insert", FACT_GRAIN, "transaction_id"),
+    "transaction": ("replace", FACT_GRAIN, "transaction_id"),
 }
 
 
 def refresh_table(existing: DataFrame, rebuilt: DataFrame, mode: str, keys: list[str], id_col: str | None) -> DataFrame:
     """Fold a freshly built table into the existing one, keeping the ids of
     rows that persist: ``insert`` only appends new natural keys; ``upsert``
-    also overwrites the attributes of known keys. Rows that disappeared stay."""
+    also overwrites the attributes of known keys. Rows that disappeared stay.
+    ``replace`` takes the rebuilt rows as they are, known keys with their old
+    id; ids of new rows must not occur in the existing table."""
     from strata.operators.modelling import scd1_upsert
 
     cols = existing.columns
+    if mode == "replace":
+        known = existing.select(*keys, F.col(id_col).alias("__known"))
+        merged = rebuilt.join(known, keys, "left").withColumn(id_col, F.coalesce("__known", id_col))
+        return merged.select(*cols)
     if id_col is None:
         return scd1_upsert(existing, rebuilt.select(*cols), keys).select(*cols)
     top = existing.agg(F.max(id_col).alias("m")).first()["m"]
@@ -374,17 +386,19 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
     With ``previous`` (name -> DataFrame of an existing snowflake) every
     table is refreshed in place by ``REFRESH_RULES`` instead of renumbered.
     Integrity checks run on the written tables before the version is
-    committed under ``step``; a failure leaves the previous snowflake (if
-    any) published.
+    committed under ``step`` and the history versions it shows; a failure
+    leaves the previous snowflake (if any) published. The same histories are
+    built once, a later load leads to a new version.
     """
     from strata.plans.quality import snowflake_violations
     from strata.plans.store import TableRef
 
     store = wh.store
+    view = view or CurrentView(wh)
+    step = f"{step}-{view.label()}"
     done = store.committed(step)
     if done:
         return {k: TableRef.from_record(v) for k, v in done["tables"].items()}
-    view = view or CurrentView(wh)
 
     products = view.current("products")
     counterparties = view.current("counterparties")
@@ -400,7 +414,9 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
             mode, keys, id_col = REFRESH_RULES[name]
             prev = previous[name].select(*df.columns)
             df = refresh_table(prev, df, mode, keys, id_col)
-        refs[name] = store.write(df, f"{step}/{name}", ("month",) if name == "transaction" else partition_by)
+        if name == "transaction":  # few files per month; Spark splits months that are large
+            df, partition_by = df.hint("rebalance", "month"), ("month",)
+        refs[name] = store.write(df, f"{step}/{name}", partition_by)
         dims[name] = store.read(refs[name])
 
     def level(builders: dict) -> None:

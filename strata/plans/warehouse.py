@@ -37,7 +37,6 @@ class Warehouse:
         self.store = TableStore(spark, root or new_work_root(spark, "warehouse"))
         self._loads: dict[str, list[dt.datetime]] = {}
         self._final: dict[str, HistoryState] = {}
-        self._snowflake = None
         self._lock = threading.RLock()
         self._entity_locks = {name: threading.RLock() for name in ENTITIES}
 
@@ -45,6 +44,14 @@ class Warehouse:
     def entity(self, name: str) -> Entity:
         return ENTITIES[name]
 
+    def entities(self) -> list[str]:
+        return list(ENTITIES)
+
+    def look_again(self) -> None:
+        """Forget which loads the extracts hold, so that new ones are seen."""
+        self._loads.clear()
+        self._final.clear()
+
     def extract(self, name: str) -> DataFrame:
         return read_extract(self.spark, self.source_dir, ENTITIES[name])
 
@@ -103,29 +110,28 @@ class Warehouse:
 
     # -- snowflake --------------------------------------------------------------
     def snowflake(self):
-        """The published snowflake tables (built and checked on first use)."""
+        """The published snowflake tables of the merged loads (built and checked on first use)."""
         from strata.plans.snowflake import build_snowflake
 
         with self._lock:
-            if self._snowflake is None:
-                self.merge_all()
-                self._snowflake = build_snowflake(self)
-            return self._snowflake
+            self.merge_all()
+            return build_snowflake(self)
 
 
 _REGISTRY: dict[str, Warehouse] = {}
 _REGISTRY_LOCK = threading.Lock()
 
 
-def warehouse_for(spark: SparkSession, source_dir: str) -> Warehouse:
+def warehouse_for(spark: SparkSession, source_dir: str, root: str | None = None) -> Warehouse:
     """The session's warehouse over ``source_dir`` (extracts are immutable
-    snapshots, so layers built from them stay valid for the session). A
-    different session gets a warehouse of its own."""
-    key = source_dir.rstrip("/")
+    snapshots, so layers built from them stay valid for the session). Without
+    ``root`` a different session gets a warehouse of its own; with it, the
+    layers stored there are taken up again."""
+    key = f"{source_dir.rstrip('/')} {root or ''}"
     with _REGISTRY_LOCK:
         wh = _REGISTRY.get(key)
         if wh is None or wh.spark is not spark:
-            wh = Warehouse(spark, source_dir)
+            wh = Warehouse(spark, source_dir, root)
             _REGISTRY[key] = wh
         return wh
 

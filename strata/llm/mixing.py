@@ -2,7 +2,7 @@
 
 Each source's share of the tokens is raised to an exponent between 0 (all
 sources alike) and 1 (as they are) and normalised. The mixed corpus reads the
-most repeated-poor source once and the others as often as their weights ask.
+largest source once and the others as often as their weights ask.
 """
 
 from __future__ import annotations
@@ -91,7 +91,8 @@ def mix_sources(
         """Where in a permutation of its source a document stands, from 0 to under 1."""
         return F.pmod(F.xxhash64("id", epoch, F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
 
-    sources = keep(rows.groupBy("source").agg(F.sum("mix_tokens").alias("tokens")), "source-tokens")
+    lengths = keep(rows.select("source", "id", "mix_tokens"), "document-lengths")
+    sources = keep(lengths.groupBy("source").agg(F.sum("mix_tokens").alias("tokens")), "source-tokens")
     total = sources.agg(F.sum("tokens")).first()[0] or 0
     shares = sources.where("tokens > 0").select("source", (F.col("tokens") / float(max(total, 1))).alias("share"))
     exponent = find_exponent(shares, entropy, max_repeats) if total else 1.0
@@ -99,11 +100,13 @@ def mix_sources(
     targets = sources.join(shares, "source", "left").select(
         "source", "tokens", F.coalesce(F.pow(largest / F.col("share"), 1 - exponent), F.lit(1.0)).alias("repeats")
     )
+    # As a written table its size is known: Spark broadcasts it while it is small, else it splits large sources.
+    targets = keep(targets, "source-repeats")
 
     # The partial reading: how much of the permutation holds the budget that is left.
     whole = F.floor(F.col("repeats"))
     steps = (
-        rows.join(targets.where(F.col("repeats") > whole), "source")
+        lengths.join(targets.where(F.col("repeats") > whole), "source")
         .groupBy("source", "tokens", "repeats", F.floor(place(whole) * STEPS).alias("step")).agg(F.sum("mix_tokens").alias("n"))
         .groupBy("source", "tokens", "repeats").agg(F.sort_array(F.collect_list(F.struct("step", "n"))).alias("steps"))
     )

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import sample_rows
 from strata.llm.words import (
     SpanHash, byte_set, covered, mix, slices, split_words, whole_windows, window_hashes,
 )
@@ -160,11 +161,9 @@ def learn_rules(
     no words are not used; without bad or good rows there are no rules.
     """
     values = [F.expr(value).cast("double").alias(name) for name, value in FEATURES.items()]
-    rows = (
-        labelled.where((F.col("n_words") > 0) & F.col(good_col).isNotNull())
-        .select("doc_id", F.col(good_col).cast("int").alias("good"), *values)
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).toPandas()
-    )
+    rows = labelled.where((F.col("n_words") > 0) & F.col(good_col).isNotNull())
+    rows = rows.select("doc_id", F.col(good_col).cast("int").alias("good"), *values)
+    rows = sample_rows(rows, "doc_id", max_rows).toPandas()
     x = {name: rows[name].to_numpy(float) for name in FEATURES}
     bad = rows["good"].to_numpy() == 0
     held = np.arange(len(bad)) % 3 == 2

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.tables import sample_rows
 from strata.llm.words import SpanHash, Words, byte_set, slices, split_words
 
 _OUTSIDE = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
@@ -178,11 +179,9 @@ def learn_toxicity(
     voter if the likelihood ratio of its documents' labels exceeds ``min_gain``. Rows with null
     labels are not used; if only one label occurs, every text scores by that label's share.
     """
-    chosen = (
-        labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
-        .groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("id"), "id").limit(max_rows)
-    )
+    known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
+    known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
+    chosen = sample_rows(known, "id", max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sample = texts.join(F.broadcast(chosen), "id")
     voters = _mine(sample, max_voters, min_gain)

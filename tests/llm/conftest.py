@@ -1,13 +1,9 @@
 """Small invented texts shared by the tests of the corpus operators."""
 
-import os
 import random
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__)))))
-
 
 def make_texts(n: int, seed: int = 1) -> list[tuple[int, str | None]]:
     """Made-up documents with copies, near copies, shared passages and lines, and odd texts."""
@@ -50,20 +46,3 @@ def docs(spark, texts):
     rows = [(i, t, "x", "s", i, None) for i, t in texts]
     schema = "doc_id bigint, text string, line string, fp string, n_words bigint, starts string"
     return spark.createDataFrame(rows, schema).repartition(5)
-
-
-@pytest.fixture(scope="session")
-def spark():
-    import tempfile
-
-    from pyspark.sql import SparkSession
-
-    session = (
-        SparkSession.builder.master("local[8]").appName("corpus-tests")
-        .config("spark.sql.shuffle.partitions", "8").config("spark.driver.memory", "8g")
-        .config("spark.ui.enabled", "false").config("spark.sql.session.timeZone", "UTC").getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-tests-"))
-    return session

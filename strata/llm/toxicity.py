@@ -28,6 +28,8 @@ _WORD = re.compile("[^" + re.escape("".join(chr(c) for c in range(128) if not ch
 STEMS = (4, 5, 6, 7)
 #: Least share of toxic documents among those that a voter fires on.
 MIN_PRECISION = 0.7
+#: Correlation from which two voters share their evidence.
+SHARED = 0.3
 #: How often an annotation is taken to be right.
 ANNOTATOR = 0.95
 
@@ -148,7 +150,7 @@ def _posterior(votes: np.ndarray, gold: np.ndarray, steps: int = 30) -> np.ndarr
         rest = votes - np.outer(label, p1) - np.outer(1 - label, p0)
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
         together = (rest.T @ rest) / len(rest) / np.outer(spread, spread)
-        weight = 1 / np.where(together > 0.1, together, 0).sum(axis=1).clip(1)
+        weight = 1 / np.where(together > SHARED, together, 0).sum(axis=1).clip(1)
         odds = votes @ (weight * np.log(p1 / p0)) + (1 - votes) @ (weight * np.log((1 - p1) / (1 - p0)))
         prior = np.clip(label.mean(), 1e-3, 1 - 1e-3)
         label = 1 / (1 + np.exp(-np.clip(odds + annotation + np.log(prior / (1 - prior)), -30, 30)))

@@ -11,6 +11,7 @@ reuses it; see ``strata.plans.warehouse``.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +28,8 @@ from strata.operators.checks import history_defects
 from strata.operators.dedup import last_per_key
 from strata.operators.history import FROM, KEY, SK
 from strata.operators.history import latest_current_version as latest_open
-from strata.plans import quality, reports
+from strata.operators.repair import repair_history
+from strata.plans import quality, reports, sales
 from strata.plans.entities import (
     ENTITIES,
     MEASURES,
@@ -38,9 +40,11 @@ from strata.plans.entities import (
     table_path,
 )
 from strata.plans.maintain import stores_over_loads, suppliers_over_loads
-from strata.plans.snowflake import FACT_COLUMNS, INTEGER_MEASURES, TABLES
-from strata.plans.staging import staging_report
+from strata.plans.snowflake import FACT_COLUMNS, INTEGER_MEASURES, TABLES, CurrentView
+from strata.plans.staging import stage_all, staging_report
+from strata.plans.store import TableRef
 from strata.plans.warehouse import Warehouse, warehouse_for
+from strata.session import new_work_root
 
 # Point in time of the product_as_of report.
 PRODUCT_AS_OF = dt.datetime(2024, 9, 1, 0, 0, 0)
@@ -181,8 +185,7 @@ def history_version_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     frames = []
     for name in ENTITIES:
         for s in wh.history_states(name)[1:]:
-            ref = s.tables[-1]
-            part = wh.store.read(ref).select(
+            part = wh.store.read(s.table).select(
                 F.lit(name).alias("entity"),
                 ntz(s.load_ts).alias("load_ts"),
                 "_part",
@@ -358,7 +361,6 @@ def check_layer_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def layer_totals(wh: Warehouse) -> DataFrame:
     tables = _tables(wh)
-    last = wh.load_times("transactions")[-1]
 
     def layer(name: str, df: DataFrame, revenue) -> DataFrame:
         return df.agg(
@@ -369,7 +371,7 @@ def layer_totals(wh: Warehouse) -> DataFrame:
     text = parse_decimal("revenue_with_vat")
     return _union(
         [
-            layer("staging", wh.staged("transactions", last), text),
+            layer("staging", wh.last_staged("transactions"), text),
             layer("history", wh.current("transactions"), text),
             layer("fact", tables["transaction"], F.col("revenue_with_vat")),
             layer("rejects", tables["transaction_rejects"], text),
@@ -462,8 +464,8 @@ def txn_product_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- load timeline -----------------------------------------------------------------
 def late_transaction_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines first delivered by a later load than the first load after their sale."""
-    txn = _wh(spark, source_dir).extract("transactions")
-    keyed = txn.select(
+    wh = _wh(spark, source_dir)
+    keyed = wh.extract("transactions").select(
         composite_key_of(TRANSACTIONS.keys).alias("composite_key"),
         parse_day_first_date("date_text").alias("sale_date"),
         "load_ts",
@@ -471,22 +473,9 @@ def late_transaction_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     per_key = keyed.groupBy("composite_key").agg(
         F.min("sale_date").alias("sale_date"), F.min("load_ts").alias("first_load_ts")
     )
-    # The next load after each sale day. Sale days and loads are few (one row
-    # per calendar day and per load), so ordering them in one window is cheap.
-    # Loads of the sale day itself sort before the day's marker row, so the
-    # frame after the marker holds only loads on later days.
-    loads = txn.select("load_ts").distinct()
-    days = per_key.select("sale_date").distinct()
-    timeline = days.select(
-        F.col("sale_date").alias("day"), F.lit(None).cast("timestamp_ntz").alias("load_ts")
-    ).unionByName(loads.select(F.to_date("load_ts").alias("day"), "load_ts"))
-    after = Window.orderBy(F.col("day"), F.col("load_ts").asc_nulls_last()).rowsBetween(1, Window.unboundedFollowing)
-    due = (
-        timeline.withColumn("due_load_ts", F.min("load_ts").over(after))
-        .where(F.col("load_ts").isNull())
-        .select(F.col("day").alias("sale_date"), "due_load_ts")
-    )
-    out = per_key.join(due, "sale_date").where(F.col("first_load_ts") > F.col("due_load_ts"))
+    loads = F.array(*[ntz(t) for t in wh.load_times("transactions")]).cast("array<timestamp_ntz>")
+    due = F.array_min(F.filter(loads, lambda t: F.to_date(t) > F.col("sale_date")))
+    out = per_key.withColumn("due_load_ts", due).where(F.col("first_load_ts") > F.col("due_load_ts"))
     return out.select("composite_key", "sale_date", "due_load_ts", "first_load_ts")
 
 
@@ -526,6 +515,76 @@ def manager_reassignments(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+# -- analyses and stored results --------------------------------------------------
+def _stored(wh: Warehouse, step: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table committed as ``step``, built and written first if there is none."""
+    record = wh.store.committed(step)
+    if not record:
+        record = wh.store.write(build(), step).to_record()
+        wh.store.commit(step, record)
+    return wh.store.read(TableRef.from_record(record))
+
+
+def abc_xyz_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products classed by share of revenue and by steadiness of demand, for stock decisions."""
+    return sales.abc_xyz(_wh(spark, source_dir).current("transactions"))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pairs of products that share orders, compared with chance, for shelf placement."""
+    wh = _wh(spark, source_dir)
+    step = f"order-products-{wh.final_state('transactions').version}"
+    return sales.bought_together(_stored(wh, step, lambda: sales.order_products(wh.current("transactions"))))
+
+
+def revenue_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Why the revenue of a sale month changed from load to load."""
+    wh = _wh(spark, source_dir)
+    return sales.revenue_restatements(wh.versions("transactions", with_key=True), wh.load_times("transactions"))
+
+
+def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact with all names in one wide stored table, for BI tools."""
+    wh = _wh(spark, source_dir)
+    tables = _tables(wh)
+    return _stored(wh, f"sales-mart-{CurrentView(wh).label()}", lambda: sales.sales_mart(tables))
+
+
+def legacy_history_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The legacy product history with valid periods; versions that never applied are stored apart."""
+    wh = _wh(spark, source_dir)
+    repaired, void = repair_history(wh.legacy_products(), PRODUCTS.keys)
+    _stored(wh, "legacy-products-quarantined", lambda: void)
+    return _stored(wh, "legacy-products-repaired", lambda: repaired)
+
+
+def load_quality_monitor(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every column of every load against the load before, to spot a broken delivery."""
+    wh = _wh(spark, source_dir)
+    return _union([
+        profile.compare_loads(wh.extract(name), ENTITIES[name].columns, wh.load_times(name))
+        .select(F.lit(name).alias("entity"), "*")
+        for name in ENTITIES
+    ])
+
+
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The data dictionary: every column of every table, with the comments stored with the tables."""
+    wh = _wh(spark, source_dir)
+    latest = {r["entity"]: TableRef.from_record(r["table"]) for r in stage_all(wh)}
+    snowflake = wh.snowflake()
+    tables = [("staging", name, ref, ENTITIES[name].columns) for name, ref in latest.items()]
+    tables += [("history", name, wh.final_state(name).table, ENTITIES[name].spec.history_columns) for name in ENTITIES]
+    tables += [("snowflake", t, snowflake[t], FACT_COLUMNS if t == "transaction" else None) for t in TABLES]
+    rows = []
+    for layer, name, ref, columns in tables:
+        schema = wh.store.read(ref).schema
+        for field in (schema[c] for c in columns or schema.names):
+            rows.append((layer, name, field.name, field.dataType.simpleString(), ref.comment, field.metadata.get("comment")))
+    names = ["layer", "table_name", "column_name", "data_type", "table_comment", "column_comment"]
+    return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
+
+
 # -- maintained dimensions --------------------------------------------------------
 def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     return suppliers_over_loads(_wh(spark, source_dir))
@@ -546,6 +605,14 @@ def warehouse_run(spark: SparkSession, source_dir: str, root: str | None = None)
     return run(warehouse_for(spark, source_dir, root))
 
 
+def warehouse_periodic_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """One warehouse run per load time, each on top of what the last one stored under ``root``;
+    rows and revenue of the snowflake published by each."""
+    from strata.plans.pipeline import run_periods
+
+    return run_periods(spark, source_dir, root or new_work_root(spark, "periods"))
+
+
 def snowflake_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     """Refresh the snowflake built before the last load with the latest
     history, keeping the ids of persisting rows. Per table: rows after the

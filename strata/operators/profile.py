@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.text import composite_key, is_blank
+from strata.functions.time import ntz
 
 LOAD = "load_ts"
 
@@ -80,3 +81,42 @@ def approx_distinct_keys(staged: DataFrame, entity: str, keys: list[str], rsd: f
     return per_load.select(
         F.lit(entity).alias("entity"), LOAD, F.col("rows").cast("bigint"), F.col("approx_keys").cast("double")
     )
+
+
+def compare_loads(df: DataFrame, columns: list[str], loads: list) -> DataFrame:
+    """Per load and column: rows, NULLs, blanks and distinct values, and how many values are new
+    or lost against the load before (NULL in the first load).
+
+    ``loads`` are the ``load_ts`` of ``df`` in order. Each value of a column is counted once per
+    load; where its neighbouring loads lack it, it is new in one and lost in the next.
+    """
+    times = F.array(*[ntz(t) for t in loads]).cast("array<timestamp_ntz>")
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    values = df.select((F.array_position(times, F.col("load_ts")) - 1).alias("load"), F.inline(cells))
+    values = values.groupBy("load", "column_name", "value").agg(F.count("*").alias("rows"))
+    history = Window.partitionBy("column_name", "value").orderBy("load")
+    known, load = F.col("value").isNotNull(), F.col("load")
+    values = values.select(
+        "*",
+        (known & ~F.coalesce(F.lag("load").over(history) == load - 1, F.lit(False))).alias("new"),
+        (known & ~F.coalesce(F.lead("load").over(history) == load + 1, F.lit(False))).alias("lost"),
+    )
+
+    def count(condition, amount=F.lit(1)):
+        return F.when(condition, amount).otherwise(0).cast("bigint")
+
+    here = F.struct(
+        load.alias("load"), F.col("rows"), count(~known, F.col("rows")).alias("null_rows"),
+        count(is_blank("value"), F.col("rows")).alias("blank_rows"), count(known).alias("distinct_values"),
+        count(F.col("new")).alias("new_values"), count(F.lit(False)).alias("lost_values"),
+    )
+    none = F.lit(0).cast("bigint")
+    after = F.struct((load + 1).alias("load"), *[none.alias(c) for c in ("rows", "null_rows", "blank_rows", "distinct_values", "new_values")],
+                     F.lit(1).cast("bigint").alias("lost_values"))
+    events = values.select("column_name", F.inline(F.when(F.col("lost"), F.array(here, after)).otherwise(F.array(here))))
+    sums = ["rows", "null_rows", "blank_rows", "distinct_values", "new_values", "lost_values"]
+    out = events.where(F.col("load") < len(loads)).groupBy("load", "column_name").agg(*[F.sum(c).alias(c) for c in sums])
+    return out.select(
+        F.element_at(times, (load + 1).cast("int")).alias("load_ts"), "column_name", *sums[:4],
+        *[F.when(load > 0, F.col(c)).alias(c) for c in sums[4:]],
+    )

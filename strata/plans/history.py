@@ -11,8 +11,9 @@ The history after load ``k`` is the ``closed`` parts of loads ``0..k`` plus
 the ``open`` part of load ``k``, so a load costs work proportional to the
 open rows and the snapshot, never to the whole history. The load's counts
 are collected with ``observe`` during that single write. Each merged load is
-committed in the store's log; a restart resumes after the last committed
-load, and a load is never appended twice.
+committed in the store's log with its own table and the version it was merged
+into, so records stay small however many loads there are. A restart resumes
+after the last committed load, and a load is never appended twice.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass, field
-from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -45,6 +45,7 @@ from strata.operators.history import (
     merge_schema,
     merge_snapshot,
 )
+from strata.plans.catalog import history_comment, with_comments
 from strata.plans.entities import Entity
 from strata.plans.store import TableRef, TableStore
 
@@ -63,36 +64,19 @@ def _parse_ts(value: str | None) -> dt.datetime | None:
 
 @dataclass
 class HistoryState:
-    """Committed state of one entity's history after ``version`` loads."""
+    """Committed state of one entity's history after ``version`` loads.
+
+    ``table`` is what the last load wrote; ``closed`` are the folders of all
+    versions closed so far, one for each load that closed any."""
 
     version: int
     load_ts: dt.datetime | None
-    tables: list[TableRef] = field(default_factory=list)
+    table: TableRef
+    closed: list[str] = field(default_factory=list)
     next_key: int = 1
     watermark: dt.datetime | None = None
     stats: dict[str, int] = field(default_factory=dict)
 
-    def to_record(self) -> dict[str, Any]:
-        return {
-            "version": self.version,
-            "load_ts": _ts(self.load_ts),
-            "tables": [t.to_record() for t in self.tables],
-            "next_key": self.next_key,
-            "watermark": _ts(self.watermark),
-            "stats": self.stats,
-        }
-
-    @staticmethod
-    def from_record(rec: dict[str, Any]) -> "HistoryState":
-        return HistoryState(
-            version=int(rec["version"]),
-            load_ts=_parse_ts(rec["load_ts"]),
-            tables=[TableRef.from_record(t) for t in rec["tables"]],
-            next_key=int(rec["next_key"]),
-            watermark=_parse_ts(rec["watermark"]),
-            stats={k: int(v) for k, v in (rec.get("stats") or {}).items()},
-        )
-
 
 class EntityHistory:
     """The history of one entity inside a ``TableStore``.
@@ -125,13 +109,48 @@ class EntityHistory:
     def _step(self, version: int) -> str:
         return f"{self.prefix}-{self.entity.name}-{version:06d}"
 
-    def _name(self) -> str:
-        return f"{self.prefix}/{self.entity.name}"
+    def _write(self, rows: DataFrame) -> TableRef:
+        comment = history_comment(self.entity.name)
+        return self.store.write(with_comments(rows), f"{self.prefix}/{self.entity.name}", (PART,), comment)
 
     # -- state ------------------------------------------------------------------
     def state(self, version: int) -> HistoryState | None:
-        rec = self.store.committed(self._step(version))
-        return HistoryState.from_record(rec) if rec else None
+        last = rec = self.store.committed(self._step(version))
+        if not last:
+            return None
+        closed = []
+        while rec:
+            if rec["closes"]:
+                closed.append(self._closed_folder(rec["table"]["path"]))
+            rec = self.store.committed(self._step(rec["base"])) if rec["base"] is not None else None
+        return HistoryState(
+            version=int(last["version"]),
+            load_ts=_parse_ts(last["load_ts"]),
+            table=TableRef.from_record(last["table"]),
+            closed=closed[::-1],
+            next_key=int(last["next_key"]),
+            watermark=_parse_ts(last["watermark"]),
+            stats={k: int(v) for k, v in last["stats"].items()},
+        )
+
+    @staticmethod
+    def _closed_folder(table_path: str) -> str:
+        return f"{table_path}/{PART}={CLOSED_PART}"
+
+    def _commit(self, state: HistoryState, base: HistoryState | None, closes: bool) -> HistoryState:
+        """Publish ``state``, which was merged into ``base`` and closed versions if ``closes``."""
+        state.closed = [*(base.closed if base else ()), *([self._closed_folder(state.table.path)] if closes else ())]
+        self.store.commit(self._step(state.version), {
+            "version": state.version,
+            "load_ts": _ts(state.load_ts),
+            "base": base.version if base else None,
+            "table": state.table.to_record(),
+            "closes": closes,
+            "next_key": state.next_key,
+            "watermark": _ts(state.watermark),
+            "stats": state.stats,
+        })
+        return state
 
     def start(self, staged_schema) -> HistoryState:
         """Version 0: the legacy history if there is one, else empty."""
@@ -141,7 +160,8 @@ class EntityHistory:
         spark = self.store.spark
         if self.initial is None:
             empty = spark.createDataFrame([], merge_schema(self.spec, staged_schema))
-            state = HistoryState(version=0, load_ts=None, tables=[self.store.write(empty, self._name(), (PART,))])
+            state = HistoryState(version=0, load_ts=None, table=self._write(empty))
+            closes = False
         else:
             legacy = as_merge_output(self.initial, self.spec)
             bounds = Observation()
@@ -150,39 +170,39 @@ class EntityHistory:
                 F.max(SK).alias("max_sk"),
                 F.max(FROM).alias("max_from"),
                 F.max(F.when(F.col(TO) < ntz(END_OF_TIME), F.col(TO))).alias("max_to"),
+                F.count_if(F.col(PART) == F.lit(CLOSED_PART)).alias("closed_rows"),
             )
-            ref = self.store.write(legacy, self._name(), (PART,))
+            ref = self._write(legacy)
             b = bounds.get
             marks = [x for x in (b.get("max_from"), b.get("max_to")) if x is not None]
             state = HistoryState(
                 version=0,
                 load_ts=None,
-                tables=[ref],
+                table=ref,
                 next_key=int(b.get("max_sk") or 0) + 1,
                 watermark=max(marks) if marks else None,
             )
-        self.store.commit(self._step(0), state.to_record())
-        return state
+            closes = bool(b.get("closed_rows"))
+        return self._commit(state, None, closes)
 
     def _part(self, ref: TableRef, part: str) -> DataFrame:
         return self.store.read(ref).where(F.col(PART) == F.lit(part))
 
     def open_rows(self, state: HistoryState) -> DataFrame:
         """Open versions after ``state``, with the hidden key column."""
-        return self._part(state.tables[-1], OPEN_PART).select(*self.spec.history_columns, KEY)
+        return self._part(state.table, OPEN_PART).select(*self.spec.history_columns, KEY)
 
     def versions(self, state: HistoryState) -> DataFrame:
         """Every version after ``state``, with the hidden key column."""
-        cols = [*self.spec.history_columns, KEY]
-        closed = [self._part(t, CLOSED_PART).select(*cols) for t in state.tables]
-        out = self.open_rows(state)
-        for c in closed:
-            out = out.unionByName(c)
-        return out
+        rows = self.open_rows(state)
+        if not state.closed:
+            return rows
+        # All closed parts are read in one scan.
+        return rows.unionByName(self.store.spark.read.schema(rows.schema).parquet(*state.closed))
 
     def actions(self, state: HistoryState) -> DataFrame:
         """What the load of ``state`` did to each key: _bkey, action, changed_columns."""
-        return self._part(state.tables[-1], ACTION_PART).select(KEY, "action", "changed_columns")
+        return self._part(state.table, ACTION_PART).select(KEY, "action", "changed_columns")
 
     # -- merging ----------------------------------------------------------------
     def apply(
@@ -224,10 +244,11 @@ class EntityHistory:
             out_obs,
             *[F.count_if(action == F.lit(a)).alias(a) for a in (NEW, CHANGED, DELETED, UNCHANGED)],
             F.count_if(F.col(PART) == F.lit(OPEN_PART)).alias("open_rows"),
+            F.count_if(F.col(PART) == F.lit(CLOSED_PART)).alias("closed_rows"),
             F.max(F.when(F.col(PART) == F.lit(OPEN_PART), F.col(SK))).alias("max_sk"),
         )
         try:
-            ref = self.store.write(merged, self._name(), (PART,))
+            ref = self._write(merged)
         finally:
             output.release()
         counts, prof = out_obs.get, profile_obs.get
@@ -247,21 +268,21 @@ class EntityHistory:
             # Open versions must match the keys one to one; the version stays unpublished.
             raise ValueError(f"{self.entity.name} @ {load_ts}: {stats['open_rows']} open versions "
                              f"for {expected_open} keys")
-        surplus = stats["staged_rows"] - stats["new_keys"] - stats["changed_keys"] - stats["unchanged_keys"]
-        if surplus and self.on_duplicate == "error":
-            # The written version is left uncommitted, so the history stays as it was.
-            raise ValueError(f"{self.entity.name} @ {load_ts}: {surplus} staged rows repeat a business key")
+        if self.on_duplicate == "error":
+            surplus = staged.count() - stats["new_keys"] - stats["changed_keys"] - stats["unchanged_keys"]
+            if surplus:
+                # The written version is left uncommitted, so the history stays as it was.
+                raise ValueError(f"{self.entity.name} @ {load_ts}: {surplus} staged rows repeat a business key")
         max_sk = counts.get("max_sk")
         new_state = HistoryState(
             version=version,
             load_ts=load_ts,
-            tables=[*state.tables, ref],
+            table=ref,
             next_key=max(state.next_key, int(max_sk) + 1 if max_sk is not None else 0),
             watermark=max(x for x in (state.watermark, load_ts) if x is not None),
             stats=stats,
         )
-        self.store.commit(self._step(version), new_state.to_record())
-        return new_state
+        return self._commit(new_state, state, bool(counts["closed_rows"]))
 
     def _log_profile(self, load_ts, profile: dict, stats: dict[str, int]) -> None:
         who = f"{self.entity.name} @ {load_ts}"

@@ -3,7 +3,6 @@ history defects and cross-layer totals."""
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -105,21 +104,22 @@ def foreign_key_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([orphan_keys(tables[c], c, fk, tables[p], p, pk) for c, fk, p, pk in FOREIGN_KEYS])
 
 
-def snowflake_violations(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Counts of fatal violations in built tables (empty dict when clean).
-    The two checks are independent jobs and run side by side."""
-    tolerated = reduce(
-        lambda a, b: a | b, [(F.col("child_table") == c) & (F.col("fk_column") == f) for c, f in TOLERATED_ORPHANS]
-    )
-    checks = {
+def snowflake_checks(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The violations in built tables, by kind."""
+    return {
         "not_null": _union([null_counts(tables[t], t, cols) for t, cols in REQUIRED_TABLE_COLUMNS.items()]),
         "unique": unique_violations(tables),
-        "foreign_key": foreign_key_violations(tables).where(~tolerated),
+        "foreign_keys": foreign_key_violations(tables),
     }
-    with ThreadPoolExecutor(max_workers=len(checks)) as pool:
-        counts = dict(zip(checks, pool.map(lambda df: df.agg(F.count(F.lit(1)).alias("n")).first()["n"],
-                                           checks.values())))
-    return {k: int(v) for k, v in counts.items() if v}
+
+
+def fatal_violations(checks: dict[str, DataFrame]) -> dict[str, int]:
+    """How many violations of each kind forbid publishing (empty dict when clean)."""
+    tolerated = reduce(
+        lambda a, b: a | b, [(F.col("child_table") == c) & (F.col("fk_column") == f) for c, f in TOLERATED_ORPHANS]
+    )
+    checks = {**checks, "foreign_keys": checks["foreign_keys"].where(~tolerated)}
+    return {k: n for k, df in checks.items() if (n := df.count())}
 
 
 def revenue_total(df: DataFrame, column: str = "revenue_with_vat", parsed: bool = False) -> F.Column:

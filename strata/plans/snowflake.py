@@ -24,6 +24,7 @@ from strata.functions.locale import date_fails, decimal_fails, parse_coordinate,
 from strata.operators.dedup import pick_per_key
 from strata.operators.history import FROM, SK
 from strata.operators.modelling import distinct_dimension, distinct_members, key_lookup, with_ids
+from strata.plans.catalog import SNOWFLAKE_COMMENTS
 from strata.plans.entities import MEASURES
 
 # Fact grain and the order used to keep one row per grain.
@@ -390,7 +391,7 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
     leaves the previous snowflake (if any) published. The same histories are
     built once, a later load leads to a new version.
     """
-    from strata.plans.quality import snowflake_violations
+    from strata.plans.quality import fatal_violations, snowflake_checks
     from strata.plans.store import TableRef
 
     store = wh.store
@@ -416,7 +417,7 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
             df = refresh_table(prev, df, mode, keys, id_col)
         if name == "transaction":  # few files per month; Spark splits months that are large
             df, partition_by = df.hint("rebalance", "month"), ("month",)
-        refs[name] = store.write(df, f"{step}/{name}", partition_by)
+        refs[name] = store.write(df, f"{step}/{name}", partition_by, SNOWFLAKE_COMMENTS.get(name, ""))
         dims[name] = store.read(refs[name])
 
     def level(builders: dict) -> None:
@@ -463,8 +464,14 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
     finally:
         resolved.unpersist()
 
-    violations = snowflake_violations(dims)
+    # Violations are written once; publication and the reports both go by that.
+    found = snowflake_checks(dims)
+    with ThreadPoolExecutor(max_workers=len(found)) as pool:
+        written = pool.map(lambda item: (item[0], store.write(item[1], f"{step}/checks/{item[0]}")), found.items())
+        checks = dict(written)
+    violations = fatal_violations({k: store.read(v) for k, v in checks.items()})
     if violations:
-        raise ValueError(f"snowflake integrity checks failed: {violations}")
-    store.commit(step, {"tables": {k: v.to_record() for k, v in refs.items()}})
+        raise ValueError(f"snowflake integrity checks failed: {violations}; see {[c.path for c in checks.values()]}")
+    store.commit(step, {"tables": {k: v.to_record() for k, v in refs.items()},
+                        "checks": {k: v.to_record() for k, v in checks.items()}})
     return refs

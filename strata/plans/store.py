@@ -23,18 +23,20 @@ from pyspark.sql.types import StructType
 
 @dataclass(frozen=True)
 class TableRef:
-    """One immutable table version: its folder and schema."""
+    """One immutable table version: its folder, schema and meaning."""
 
     path: str
     schema_json: str
     partition_by: tuple[str, ...] = ()
+    comment: str = ""
 
     def to_record(self) -> dict[str, Any]:
-        return {"path": self.path, "schema": self.schema_json, "partition_by": list(self.partition_by)}
+        return {"path": self.path, "schema": self.schema_json, "partition_by": list(self.partition_by),
+                "comment": self.comment}
 
     @staticmethod
     def from_record(rec: dict[str, Any]) -> "TableRef":
-        return TableRef(rec["path"], rec["schema"], tuple(rec.get("partition_by") or ()))
+        return TableRef(rec["path"], rec["schema"], tuple(rec.get("partition_by") or ()), rec.get("comment") or "")
 
 
 class TableStore:
@@ -52,6 +54,7 @@ class TableStore:
         df: DataFrame,
         name: str,
         partition_by: tuple[str, ...] | list[str] = (),
+        comment: str = "",
     ) -> TableRef:
         """Write ``df`` as a new version of table ``name`` and return its ref."""
         path = f"{self.root}/tables/{name}/{uuid.uuid4().hex}"
@@ -59,23 +62,13 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return TableRef(path, df.schema.json(), tuple(partition_by))
+        return TableRef(path, df.schema.json(), tuple(partition_by), comment)
 
     def read(self, ref: TableRef) -> DataFrame:
         schema = StructType.fromJson(json.loads(ref.schema_json))
         df = self.spark.read.schema(schema).parquet(ref.path)
         return df.select(*schema.fieldNames())
 
-    def read_many(self, refs: list[TableRef]) -> DataFrame:
-        """Union of several versions that share one schema."""
-        if not refs:
-            raise ValueError("no table versions to read")
-        frames = [self.read(r) for r in refs]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
-
     # -- commit log -----------------------------------------------------------
     def _load_log(self) -> dict[str, dict[str, Any]]:
         with self._log_lock:

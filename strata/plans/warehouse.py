@@ -31,8 +31,11 @@ from strata.session import new_work_root
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    """``until`` limits the warehouse to the loads up to that time."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None, until: dt.datetime | None = None):
         self.spark = spark
+        self.until = until
         self.source_dir = source_dir
         self.store = TableStore(spark, root or new_work_root(spark, "warehouse"))
         self._loads: dict[str, list[dt.datetime]] = {}
@@ -62,12 +65,17 @@ class Warehouse:
         """The distinct load times of an extract, ascending (one row per load)."""
         if name not in self._loads:
             rows = self.extract(name).select("load_ts").distinct().orderBy("load_ts").collect()
-            self._loads[name] = [r["load_ts"] for r in rows]
+            self._loads[name] = [r["load_ts"] for r in rows if self.until is None or r["load_ts"] <= self.until]
         return self._loads[name]
 
     def staged(self, name: str, load_ts: dt.datetime) -> DataFrame:
         return self.extract(name).where(F.col("load_ts") == ntz(load_ts))
 
+    def last_staged(self, name: str) -> DataFrame:
+        """The rows of the last load, none if there is no load yet."""
+        times = self.load_times(name)
+        return self.staged(name, times[-1]) if times else self.extract(name).limit(0)
+
     # -- history ----------------------------------------------------------------
     def history(self, name: str) -> EntityHistory:
         initial = self.legacy_products() if name == PRODUCTS.name else None

@@ -68,6 +68,14 @@ def parse_decimal(value):
     return q, False
 
 
+def parse_coordinate(text):
+    """Coordinate text with a comma or a point, rounded to six decimals."""
+    from decimal import ROUND_HALF_UP, Decimal
+
+    text = (text or "").replace(",", ".").strip()
+    return Decimal(text).quantize(Decimal("0.000001"), rounding=ROUND_HALF_UP) if DECIMAL.fullmatch(text) else None
+
+
 def merge_loads(history: list[dict], extract: list[dict], keys: list[str], columns: list[str],
                 close_missing: bool = True, loads: list | None = None) -> tuple[list[dict], list[dict]]:
     """Apply every load of ``extract`` in load order to ``history``.
@@ -172,7 +180,8 @@ def snowflake(products, counterparties, counterparty_versions, stores, contracts
             cp[c["counterparty_code"]] = cand
     out["counterparty"] = {
         (code, c["counterparty_name"], (c["city_name"], c["region"]) if (c["city_name"], c["region"]) in cities
-         else None, c["full_address"]) for code, (_, _, c) in cp.items()
+         else None, c["full_address"],
+         parse_coordinate(c["latitude"]), parse_coordinate(c["longitude"])) for code, (_, _, c) in cp.items()
     }
     branches = {v["branch_name"] for v in counterparty_versions
                 if v["branch_name"] is not None and v["branch_name"] != ""}

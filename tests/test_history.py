@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from dataclasses import replace
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,7 +12,7 @@ import model
 from conftest import data_dir
 from strata import jobs
 from strata.plans.entities import ENTITIES
-from strata.plans.warehouse import Warehouse
+from strata.plans.warehouse import warehouse_for
 
 SCALES = ["sf0.01", "odd"]
 
@@ -28,7 +29,7 @@ def _model(scale, name):
 
 @pytest.fixture(scope="module")
 def warehouses(spark):
-    return {s: Warehouse(spark, data_dir(s)) for s in SCALES}
+    return {s: warehouse_for(spark, data_dir(s)) for s in SCALES}
 
 
 def _version_tuple(v, cols):
@@ -85,7 +86,7 @@ def test_reapplying_a_load_changes_nothing(spark, warehouses):
     last = wh.load_times("products")[-1]
     again = hist.apply(
         # a fresh state object at a new version number so that the load runs again
-        type(state)(state.version + 100, state.load_ts, state.tables, state.next_key, state.watermark),
+        replace(state, version=state.version + 100),
         wh.staged("products", last),
         last,
     )
@@ -126,7 +127,7 @@ def test_duplicate_keys_can_refuse_a_load(spark):
     from strata.plans.store import TableStore
     from strata.session import new_work_root
 
-    wh = Warehouse(spark, data_dir("odd"))
+    wh = warehouse_for(spark, data_dir("odd"))
     hist = EntityHistory(TableStore(spark, new_work_root(spark, "strict")), ENTITIES["transactions"],
                          on_duplicate="error")
     state = hist.start(wh.extract("transactions").schema)

@@ -9,7 +9,7 @@ from strata.plans import snowflake
 from strata.plans.entities import ENTITIES
 from strata.plans.pipeline import run
 from strata.plans.staging import VerificationError, stage_load
-from strata.plans.warehouse import Warehouse
+from strata.plans.warehouse import Warehouse, warehouse_for
 from strata.session import new_work_root
 
 
@@ -27,7 +27,7 @@ def test_restart_after_a_stop_gives_the_uninterrupted_result(spark):
         stage_load(stopped, name, first)
         stopped.history(name).apply(state, stopped.staged(name, first), first)
     restarted = _counts(run(Warehouse(spark, source, root=root)))
-    uninterrupted = _counts(run(Warehouse(spark, source)))
+    uninterrupted = _counts(run(warehouse_for(spark, source)))
     assert restarted == uninterrupted
     assert _counts(run(Warehouse(spark, source, root=root))) == restarted
 
@@ -62,7 +62,7 @@ def test_a_later_load_reaches_the_stored_warehouse(spark, tmp_path):
     first = _counts(jobs.warehouse_run(spark, early, root))
     second = _counts(jobs.warehouse_run(spark, source, root))
     assert first != second
-    assert second == _counts(run(Warehouse(spark, source)))
+    assert second == _counts(run(warehouse_for(spark, source)))
 
 
 def test_an_invalid_row_does_not_displace_a_valid_one(spark):

@@ -9,7 +9,7 @@ import model
 from conftest import data_dir
 from strata import jobs
 from strata.plans.entities import ENTITIES
-from strata.plans.warehouse import Warehouse
+from strata.plans.warehouse import warehouse_for
 
 SCALES = ["sf0.01", "odd"]
 
@@ -18,7 +18,7 @@ SCALES = ["sf0.01", "odd"]
 def built(spark):
     out = {}
     for s in SCALES:
-        wh = Warehouse(spark, data_dir(s))
+        wh = warehouse_for(spark, data_dir(s))
         out[s] = (wh, {k: wh.store.read(v) for k, v in wh.snowflake().items()})
     return out
 
@@ -44,7 +44,8 @@ def _natural(tables):
         "product_line_strict": {(r["line_name"],) + group[r["group_id"]] for r in t["product_line_strict"]},
         "product": {(r["product_code"], r["product_name"], line[r["line_id"]]) for r in t["product"]},
         "city": set(city.values()),
-        "counterparty": {(r["counterparty_id"], r["counterparty_name"], city.get(r["city_id"]), r["full_address"])
+        "counterparty": {(r["counterparty_id"], r["counterparty_name"], city.get(r["city_id"]), r["full_address"],
+                          r["latitude"], r["longitude"])
                          for r in t["counterparty"]},
         "branch": {(b,) for b in branch.values()},
         "manager": {(r["manager_name"], r["counterparty_id"], branch[r["branch_id"]]) for r in t["manager"]},
@@ -139,6 +140,43 @@ def test_integrity_checks_are_clean(spark, built):
     assert all(r["child_table"] == "contract" for r in fks)
 
 
+def test_integrity_checks_find_planted_violations(built):
+    from strata.plans import quality
+
+    _, tables = built["odd"]
+    brand, line = tables["brand"].first(), tables["product_line"].first()
+    lost = tables["product_line"].where(F.col("line_id") == line["line_id"]).withColumn("group_id", F.lit(-5).cast("bigint"))
+    broken = {
+        **tables,
+        "brand": tables["brand"].union(tables["brand"].where(F.col("brand_id") == brand["brand_id"])),
+        "product_line": tables["product_line"].where(F.col("line_id") != line["line_id"]).union(lost.select(*tables["product_line"].columns)),
+    }
+    assert sorted(tuple(r) for r in quality.unique_violations(broken).collect()) == [
+        ("brand", "brand_code", brand["brand_code"], 2), ("brand", "brand_id", str(brand["brand_id"]), 2)
+    ]
+    orphans = [tuple(r) for r in quality.foreign_key_violations(broken).collect() if r["child_table"] != "contract"]
+    assert orphans == [("product_line", "group_id", "product_group", -5, 1)]
+    assert quality.fatal_violations(quality.snowflake_checks(broken)) == {"unique": 2, "foreign_keys": 1}
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_hierarchy_rejects_match_a_row_by_row_search(spark, built, scale):
+    wh, tables = built[scale]
+    t = {k: _rows(tables[k]) for k in ["brand", "product_group", "product_line"]}
+    brand = {r["brand_code"]: r["brand_id"] for r in t["brand"]}
+    group = {(r["group_name"], r["brand_id"]): r["group_id"] for r in t["product_group"]}
+    lines = {(r["line_name"], r["group_id"]) for r in t["product_line"]}
+    want = Counter()
+    for p in _rows(wh.current("products")):
+        found = group.get((p["group_name"], brand.get(p["brand_code"])))
+        reason = ("null_code" if p["product_code"] is None else "unknown_brand" if p["brand_code"] not in brand
+                  else "unknown_group" if found is None else "unknown_line" if (p["line_name"], found) not in lines else None)
+        if reason:
+            want[p["product_code"], reason] += 1
+    assert want
+    assert Counter(map(tuple, jobs.product_hierarchy_rejects(spark, data_dir(scale)).collect())) == want
+
+
 def test_top_brands_agree_with_monthly_totals(spark, built):
     from strata.plans import reports
 
@@ -150,11 +188,10 @@ def test_top_brands_agree_with_monthly_totals(spark, built):
         assert sums[brand] == total
 
 
-def test_incremental_refresh_keeps_ids_of_persisting_rows(spark):
+def test_incremental_refresh_keeps_ids_of_persisting_rows(built):
     from strata.plans.snowflake import REFRESH_RULES, CurrentView, build_snowflake
 
-    wh = Warehouse(spark, data_dir("odd"))
-    wh.merge_all()
+    wh, _ = built["odd"]
     before = {k: wh.store.read(v) for k, v in build_snowflake(wh, CurrentView(wh, back=1), step="before").items()}
     after = {k: wh.store.read(v) for k, v in build_snowflake(wh, step="after", previous=before).items()}
     for name in ["manufacturer", "brand", "product_group", "product_line", "product", "orders", "manager"]:

@@ -2,7 +2,8 @@
 
 A conversation is written as turns ``<s>role``, a line feed, the text and
 ``</s>``. After writing, the result is parsed again; conversations that do not
-come back identical are written anew with their conflicting strings escaped.
+come back identical, or in which somebody says a control string, are written
+anew with these strings escaped.
 """
 
 from __future__ import annotations
@@ -67,7 +68,8 @@ def format_conversations(
     said = F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     safe = F.transform("turns", lambda t: F.struct(escape(t["role"]).alias("role"), escape(t["text"]).alias("text")))
     plain = talks.withColumn("parts", _render(F.col("turns")))
-    same = parse(F.array_join("parts", "")) == said
+    speaks_control = F.exists("turns", lambda t: t["role"].rlike(CONTROL) | t["text"].rlike(CONTROL))
+    same = ~speaks_control & (parse(F.array_join("parts", "")) == said)
     written = (
         plain.withColumn("parts", F.when(same, F.col("parts")).otherwise(_render(safe)))
         .withColumn("formatted", F.array_join("parts", ""))

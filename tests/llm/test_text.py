@@ -153,6 +153,14 @@ def test_conversations_read_back(spark):
     assert format_conversations(rows.limit(0)).count() == 0
 
 
+def test_control_strings_in_texts_never_reach_the_model(spark):
+    """Made-up turn with a control string that the parser itself would not mind."""
+    turn = spark.createDataFrame([(1, 0, "user", "say [INST] twice")], "conv_id bigint, turn int, role string, text string")
+    row = format_conversations(turn).select("formatted", parse(F.col("formatted")).alias("turns")).first()
+    assert "[INST]" not in row["formatted"]
+    assert row["turns"][0]["text"] == "say [INST] twice"
+
+
 RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"), ("com", "/de/", "block"),
          ("com", "/de/", "allow"), ("a.example.org", "/", "allow"), ("Sub.Net", None, "block")]
 URLS = ["http://example.org/es/1", "https://www.Example.ORG/en/17?x=/es/", "http://example.org/en/2#a", "http://notexample.org/es/",

@@ -31,7 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("source_dir", nargs="?", help="folder holding the extract tables")
     parser.add_argument("--out", help="write the result as Parquet to this folder")
-    parser.add_argument("--root", help="folder that keeps the warehouse between runs (warehouse_run)")
+    parser.add_argument("--root", help="folder that keeps the warehouse between runs (warehouse_run, warehouse_periodic_load)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show when not writing")
     args = parser.parse_args(argv)
     names = job_names()

@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 from strata.llm.chat import format_conversations, masked_text, parse
 from strata.llm.decontamination import find_leaks
 from strata.llm.line_dedup import dedup_lines
+from strata.llm.manifest import build_manifest, digest, fold, siblings
 from strata.llm.mixing import mix_sources
 from strata.llm.packing import pack_tokens
 from strata.llm.quality import apply_rules, learn_rules, text_statistics
+from strata.llm.sharding import shard_layout
 from strata.llm.simhash import near_duplicates
 from strata.llm.substring_dedup import dedup_substrings
 from strata.llm.tables import keep, table
 from strata.llm.toxicity import Model, learn_toxicity, score_toxicity
 from strata.llm.url_filters import judge_urls
+from strata.llm.whitening import whiten
 
 #: Host, path and verdict of the rules for the crawl.
 URL_RULES = [
@@ -109,3 +112,34 @@ def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
     )
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings along their first 32 principal components, with unit variance."""
+    out = whiten(table(spark, folder, "embeddings"))
+    return out.withColumn("deviation", F.col("deviation").try_cast("bigint"))
+
+
+def sharding(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document among 16, by its id alone, and what a 17th would take over."""
+    out = shard_layout(table(spark, folder, "documents"))
+    return out.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def merkle_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """One digest for all documents, grouped by language, and a proof for each, tested by tampering.
+
+    In a third of the documents, by checksum of the id, the text is presented in lower case, and the
+    proof must fail wherever that changes it.
+    """
+    upper = "".join(map(chr, range(65, 91)))
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, F.translate("text", upper, upper.lower()))
+    other = ["doc_id", "source", "lang", "n_chars"]
+    rows = table(spark, folder, "documents").select(
+        "doc_id", "lang", digest(*other, "text").alias("leaf"), digest(*other, F.coalesce(tampered, "text")).alias("presented")
+    )
+    out = build_manifest(rows, "lang", "doc_id", "leaf").withColumn("folded_root", fold("presented", "proof"))
+    return out.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings("proof"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

@@ -18,11 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.words import byte_set, slices, split_words, whole_windows, window_hashes, word_hashes
+from strata.llm.words import Words, byte_set, slices, split_words, whole_windows, window_hashes, word_hashes
 
 #: ASCII characters outside words; what is left are letters, digits and other scripts.
 _OUTSIDE = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
-PIECE_WORDS = 4
+#: Of a piece, at most this many words are looked up.
+PIECE_WORDS = 8
 #: Items are searched for in blocks of at most this many characters, each in a pass of its own.
 BLOCK_CHARS = 32_000_000
 
@@ -61,21 +62,25 @@ def best_match(item: list[int], text: list[int]) -> tuple[int, int]:
     return best, end
 
 
-def _items(rows: list, max_edits: float) -> tuple[list[Item], dict[int, list[tuple[int, int]]]]:
-    """Items with their edit budgets, and for each piece's hash the items and offsets it is from."""
+#: For each number of words and hash of so many: the items that have such a piece, and where.
+Pieces = dict[int, dict[int, list[tuple[int, int]]]]
+
+
+def _items(rows: list, max_edits: float) -> tuple[list[Item], Pieces]:
+    """Items with their edit budgets, and the pieces of which one must occur unchanged."""
     texts = pc.utf8_lower(pa.array([r["text"] for r in rows], pa.large_string()))
     words = split_words(texts, _OUTSIDE)
     hashes, first = word_hashes(words), words.first()
-    items, pieces = [], defaultdict(list)
-    windows = window_hashes(hashes, PIECE_WORDS)
+    items, pieces = [], defaultdict(lambda: defaultdict(list))
     for k, row in enumerate(rows):
         a, n = int(first[k]), int(first[k + 1] - first[k])
-        budget = min(int(max_edits * n), n // PIECE_WORDS - 1)
+        budget = min(int(max_edits * n), n - 1)
         items.append(Item(row["item_id"], hashes[a : a + n].tolist(), budget))
         for p in range(budget + 1):
-            offset = p * n // (budget + 1)
-            pieces[int(windows[a + offset])].append((k, offset))
-    return items, pieces
+            offset, end = p * n // (budget + 1), (p + 1) * n // (budget + 1)
+            size = min(end - offset, PIECE_WORDS)
+            pieces[size][int(window_hashes(hashes[a + offset : a + offset + size], size)[0])].append((k, offset))
+    return items, {size: dict(found) for size, found in pieces.items()}
 
 
 def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list]:
@@ -89,30 +94,33 @@ def _blocks(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list
             yield rows
 
 
-def _search(batch: pa.RecordBatch, items: list[Item], pieces: dict, keys: np.ndarray) -> dict[tuple[int, int], int]:
+def _hits(words: Words, hashes: np.ndarray, pieces: Pieces) -> Iterator[tuple[int, int, int]]:
+    """Every place where a piece occurs unchanged: its word, the item and the piece's offset in it."""
+    for size, places in pieces.items():
+        keys, windows = np.array(sorted(places), np.uint64), window_hashes(hashes, size)
+        near = np.searchsorted(keys, windows)
+        near[near == len(keys)] = 0
+        for position in np.flatnonzero((keys[near] == windows) & whole_windows(words.row, size)).tolist():
+            for k, offset in places[int(windows[position])]:
+                yield position, k, offset
+
+
+def _search(batch: pa.RecordBatch, items: list[Item], pieces: Pieces) -> dict[tuple[int, int], int]:
     """For each row of the batch and item found in it, the fewest edits."""
     words = split_words(pc.utf8_lower(batch.column("text")), _OUTSIDE)
-    if len(words.row) < PIECE_WORDS or not len(keys):
-        return {}
     hashes, first = word_hashes(words), words.first()
-    windows = window_hashes(hashes, PIECE_WORDS)
-    near = np.searchsorted(keys, windows)
-    near[near == len(keys)] = 0
-    hits = np.flatnonzero((keys[near] == windows) & whole_windows(words.row, PIECE_WORDS))
     found: dict[tuple[int, int], int] = {}
     seen = set()
-    for position in hits.tolist():
-        row = int(words.row[position])
-        for k, offset in pieces[int(windows[position])]:
-            item, start = items[k], position - offset
-            if found.get((row, k)) == 0 or (k, start) in seen:
-                continue
-            seen.add((k, start))
-            begin = max(int(first[row]), start - item.budget)
-            end = min(int(first[row + 1]), start + len(item.words) + item.budget)
-            edits, _ = best_match(item.words, hashes[begin:end].tolist())
-            if edits <= item.budget:
-                found[row, k] = min(edits, found.get((row, k), edits))
+    for position, k, offset in _hits(words, hashes, pieces):
+        row, item, start = int(words.row[position]), items[k], position - offset
+        if found.get((row, k)) == 0 or (k, start) in seen:
+            continue
+        seen.add((k, start))
+        begin = max(int(first[row]), start - item.budget)
+        end = min(int(first[row + 1]), start + len(item.words) + item.budget)
+        edits, _ = best_match(item.words, hashes[begin:end].tolist())
+        if edits <= item.budget:
+            found[row, k] = min(edits, found.get((row, k), edits))
     return found
 
 
@@ -123,9 +131,8 @@ def find_leaks(
     """``doc_id, item_id, n_edits``: every benchmark item that occurs in a document.
 
     Words are compared without regard to case and ASCII punctuation. An item occurs where at
-    most ``max_edits`` times its number of words must be inserted, deleted or replaced, and
-    never more than leave one piece of PIECE_WORDS words whole. Items of fewer words, and null
-    or empty texts on either side, match nothing. Repeated documents and repeated items each
+    most ``max_edits`` times its number of words must be inserted, deleted or replaced, but
+    never all of them. Null texts and texts without a word, on either side, match nothing. Repeated documents and repeated items each
     give their own rows, equal rows of the benchmark one. Other columns are ignored.
     """
     docs = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
@@ -135,9 +142,8 @@ def find_leaks(
         items, pieces = _items(rows, max_edits)
 
         def search(batches: Iterator[pa.RecordBatch], items=items, pieces=pieces) -> Iterator[pa.RecordBatch]:
-            keys = np.array(sorted(pieces), np.uint64)
             for batch in slices(batches):
-                found = _search(batch, items, pieces, keys)
+                found = _search(batch, items, pieces)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").take(pa.array([r for r, _ in found], pa.int64())),
@@ -163,10 +169,9 @@ def drop_leaks(
         items, pieces = _items(rows, max_edits)
 
         def clean(batches: Iterator[pa.RecordBatch], items=items, pieces=pieces) -> Iterator[pa.RecordBatch]:
-            keys = np.array(sorted(pieces), np.uint64)
             for batch in slices(batches, text_col):
                 texts = pa.RecordBatch.from_arrays([batch.column(text_col)], ["text"])
-                leaking = {row for row, _ in _search(texts, items, pieces, keys)}
+                leaking = {row for row, _ in _search(texts, items, pieces)}
                 yield batch.filter(pa.array([row not in leaking for row in range(batch.num_rows)]))
 
         docs = docs.mapInArrow(clean, docs.schema)

@@ -71,7 +71,7 @@ def url_filter(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents by fixed limits and by rules learned from the quality labels."""
     stats = keep(text_statistics(table(spark, folder, "documents")), "text-statistics")
-    rules = learn_rules(stats.join(table(spark, folder, "labels"), "doc_id"), "quality")
+    rules = learn_rules(stats.join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"), "quality")
     return apply_rules(stats, rules)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -18,6 +19,8 @@ from strata.llm.words import slices
 
 #: How the byte-level vocabularies split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space, as PATTERN sees it, in runs that its look-ahead could not take in one go.
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Documents are packed in groups of about this many tokens.
 GROUP_TOKENS = 2_000_000
 
@@ -27,12 +30,25 @@ SCHEMA = (
 )
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(path: str) -> tiktoken.Encoding:
+@lru_cache(maxsize=4)
+def load_tokenizer(path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """A byte-level tokenizer from a file of base64 tokens and their ranks."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def encode(path: str, text: str) -> list[int]:
+    """The text's token ids. PATTERN takes a run of white space as one piece, except for its last
+    character, which belongs to what follows; so long runs can be encoded apart."""
+    tokenizer, whole = load_tokenizer(path), load_tokenizer(path, r"[\s\S]+")
+    ids, begin = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += tokenizer.encode_ordinary(text[begin : run.start()])
+        ids += whole.encode_ordinary(text[run.start() : end])
+        begin = end
+    return ids + tokenizer.encode_ordinary(text[begin:])
 
 
 class Capacities:
@@ -86,22 +102,24 @@ def pack(sizes: list[int], length: int) -> list[list[int]]:
     return rows
 
 
-def _rows(group: list[tuple[int | None, np.ndarray]], length: int) -> Iterator[tuple]:
+def _rows(group: list[tuple[int | None, np.ndarray]], length: int, pad_id: int) -> Iterator[tuple]:
     pieces = [(doc, begin, ids[begin : begin + length]) for doc, ids in group for begin in range(0, len(ids), length)]
     for row in pack([len(ids) for _, _, ids in pieces], length):
         own = [pieces[i] for i in row]
         ends = np.cumsum([len(ids) for _, _, ids in own]).tolist()
         tokens = np.concatenate([ids for _, _, ids in own])
-        yield tokens.tobytes(), len(tokens), [0, *ends], [0, *ends[:-1]], [d for d, _, _ in own], [b for _, b, _ in own]
+        yield np.pad(tokens, (0, length - len(tokens)), constant_values=pad_id).tobytes(), len(tokens), [0, *ends], [0, *ends[:-1]], [d for d, _, _ in own], [b for _, b, _ in own]
 
 
 def pack_tokens(
     docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 50256,
     id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
-    """Rows of at most ``length`` token ids that together hold every document once, whole.
+    """Rows of ``length`` token ids that together hold every document once, whole.
 
-    ``token_ids`` are little-endian 16-bit numbers. ``cu_seqlens`` are the cumulative lengths
+    ``token_ids`` are little-endian numbers of 16 bits, or of 32 if the vocabulary needs them. All
+    rows have the same size and form a matrix; after the ``n_tokens`` of its documents, a row is
+    filled up with ``end_id``. ``cu_seqlens`` are the cumulative lengths
     of the row's segments and ``position_resets`` the places where positions restart at zero.
     Segment i is from document ``doc_ids[i]`` and begins at its token ``doc_offsets[i]``. Each
     document ends with ``end_id``; longer ones are cut into several segments.
@@ -115,11 +133,12 @@ def pack_tokens(
     name = os.path.basename(tokenizer)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = load_tokenizer(SparkFiles.get(name)).encode_ordinary
+        path = SparkFiles.get(name)
+        kind = "<u2" if max(load_tokenizer(path).max_token_value, end_id) < 1 << 16 else "<u4"
         group, held = [], 0
 
         def flush() -> pa.RecordBatch:
-            columns = list(zip(*_rows(group, length)))
+            columns = list(zip(*_rows(group, length, end_id)))
             kinds = [pa.binary(), pa.int32(), pa.list_(pa.int32()), pa.list_(pa.int32()), pa.list_(pa.int64()), pa.list_(pa.int64())]
             return pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -128,7 +147,7 @@ def pack_tokens(
 
         for batch in slices(batches):
             for doc, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                ids = np.array([*encode(text or ""), end_id], "<u2")
+                ids = np.array([*encode(path, text or ""), end_id], kind)
                 group.append((doc, ids))
                 held += len(ids)
                 if held >= GROUP_TOKENS:

@@ -9,7 +9,8 @@ but for a few at their ends.
   window of words therefore contains symbols that all its copies have too, and
   one of them, chosen by its hash with a few words around it, is its anchor.
 * After many rounds a symbol spans a long passage. If it is known from an earlier
-  document, all windows inside it are repeats, and nothing else is looked up.
+  document, and a second, independent hash of the passage's words agrees, all windows
+  inside it are repeats, and nothing else is looked up.
 
 Only windows that lie outside such passages and whose anchor occurs in several
 documents are compared word by word, through hashes of the whole window.
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.tables import keep
-from strata.llm.words import Words, mix, slices, split_words, whole_windows, window_hashes, word_hashes
+from strata.llm.words import SpanHash, Words, mix, slices, split_words, whole_windows, window_hashes, word_hashes
 
 #: Rounds whose symbols anchor windows, and rounds until symbols span passages.
 ANCHOR_ROUNDS, PASSAGE_ROUNDS = 2, 15
@@ -69,6 +70,7 @@ class Parsed(NamedTuple):
 
     words: Words
     hashes: np.ndarray
+    second: np.ndarray  # the words' hashes that confirm what the others found
     starts: np.ndarray  # first words of the symbols that can be anchors
     keys: np.ndarray  # an anchor's hash by its first word
     anchor: np.ndarray  # each window's anchor hash
@@ -90,7 +92,7 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
 
 def parse(texts: pa.Array, width: int) -> Parsed:
     words = split_words(texts)
-    hashes, n = word_hashes(words), len(words.row)
+    hashes, second, n = word_hashes(words), word_hashes(words, 1), len(words.row)
     symbols = Symbols(hashes, words.row, np.arange(n))
     for turn in range(ANCHOR_ROUNDS):
         symbols = _merge_pairs(symbols, turn)
@@ -111,7 +113,7 @@ def parse(texts: pa.Array, width: int) -> Parsed:
     roots = mix(sums[first[full + 1]] - sums[first[full]])
     long = end - symbols.start >= width
     return Parsed(
-        words, hashes, starts, keys, anchor, whole_windows(words.row, width),
+        words, hashes, second, starts, keys, anchor, whole_windows(words.row, width),
         np.concatenate([symbols.name[long] ^ np.uint64(1), roots]), np.concatenate([symbols.row[long], full]),
         np.concatenate([symbols.start[long], first[full]]), np.concatenate([end[long], first[full + 1]]),
     )
@@ -141,12 +143,12 @@ def _batch(schema: str, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names)
 
 
-_SYMBOLS = "doc_id bigint, symbol bigint"
+_SYMBOLS = "doc_id bigint, symbol bigint, proof int"
 _WINDOWS = "doc_id bigint, start bigint, size bigint, hash bigint, proof int"
 
 
 def _symbols(docs: DataFrame, width: int) -> DataFrame:
-    """Each document's anchors and passages, every one once."""
+    """Each document's anchors and passages, every one once; anchors need no proof."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -155,11 +157,13 @@ def _symbols(docs: DataFrame, width: int) -> DataFrame:
             change = np.ones(len(own), bool)
             change[1:] = (p.anchor[own[1:]] != p.anchor[own[:-1]]) | (p.words.row[own[1:]] != p.words.row[own[:-1]])
             own = own[change]
+            proof = SpanHash(p.second >> np.uint64(33), 1).of(p.begin, p.end)
             names = np.concatenate([p.anchor[own], p.passage])
+            proofs = np.concatenate([np.zeros(len(own), np.uint64), proof]).view(np.int64).astype(np.int32)
             rows = np.concatenate([p.words.row[own], p.passage_row])
             _, once = np.unique(names ^ _salt(rows), return_index=True)
             once = once[np.argsort(rows[once], kind="stable")]
-            yield _batch(_SYMBOLS, batch.column("doc_id").take(pa.array(rows[once])), names[once])
+            yield _batch(_SYMBOLS, batch.column("doc_id").take(pa.array(rows[once])), names[once], proofs[once])
 
     return docs.mapInArrow(emit, _SYMBOLS)
 
@@ -182,7 +186,7 @@ def _open_windows(docs: DataFrame, width: int) -> DataFrame:
             own = own[_among(marked[own], later) | _among(marked[own], shared)]
             row = np.concatenate([p.words.row[own], p.passage_row[known]])
             hashes = window_hashes(p.hashes, width)[own].view(np.int64)
-            proofs = window_hashes(p.hashes, width, 1 << 20)[own].view(np.int64).astype(np.int32)
+            proofs = window_hashes(p.second, width)[own].view(np.int64).astype(np.int32)
             yield _batch(
                 _WINDOWS, batch.column("doc_id").take(pa.array(row)), np.concatenate([own, begin]) - first[row],
                 np.concatenate([np.ones(len(own), np.int64), end - begin]),
@@ -245,11 +249,11 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     # Groups are reduced to one row each and written before the join, so that Spark can split
     # the rows of a symbol or window that very many documents share.
     symbols = keep(_symbols(named, width), "symbols")
-    shared = keep(_origins(symbols, ["symbol"]), "shared-symbols")
+    shared = keep(_origins(symbols, ["symbol", "proof"]), "shared-symbols")
     known = keep(
-        symbols.join(shared, "symbol").groupBy("doc_id").agg(
-            F.collect_list(F.when(F.col("doc_id") > F.col("low"), F.col("symbol"))).alias("later"),
-            F.collect_list(F.when(F.col("doc_id") == F.col("low"), F.col("symbol"))).alias("first"),
+        symbols.join(shared, ["symbol", "proof"]).groupBy("doc_id").agg(
+            F.collect_set(F.when(F.col("doc_id") > F.col("low"), F.col("symbol"))).alias("later"),
+            F.collect_set(F.when(F.col("doc_id") == F.col("low"), F.col("symbol"))).alias("first"),
         ),
         "known-symbols",
     )
@@ -258,9 +262,8 @@ def dedup_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     origins = keep(_origins(compared, ["hash", "proof"]), "window-origins")
     repeats = compared.join(origins, ["hash", "proof"]).where("doc_id > low").select("doc_id", "start", "size")
     marks = repeats.union(windows.where("hash IS NULL").select("doc_id", "start", "size"))
-    marks = keep(
-        marks.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("size").alias("sizes")), "repeats"
-    )
+    marks = marks.groupBy("doc_id").agg(F.collect_set(F.struct("start", "size")).alias("marks"))
+    marks = keep(marks.select("doc_id", F.col("marks.start").alias("starts"), F.col("marks.size").alias("sizes")), "repeats")
     schema = "doc_id bigint, text string, n_words bigint, n_removed bigint"
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

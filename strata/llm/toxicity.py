@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.tables import sample_rows
+from strata.llm.tables import keep, sample_rows
 from strata.llm.words import SpanHash, Words, byte_set, slices, split_words
 
 _OUTSIDE = byte_set(bytes(c for c in range(128) if not chr(c).isalnum()))
@@ -28,8 +28,8 @@ _WORD = re.compile("[^" + re.escape("".join(chr(c) for c in range(128) if not ch
 STEMS = (4, 5, 6, 7)
 #: Least share of toxic documents among those that a voter fires on.
 MIN_PRECISION = 0.7
-#: Correlation from which two voters share their evidence.
-SHARED = 0.3
+#: Correlations from which two voters may share their evidence; the labels for learning decide which.
+SHARED = (0.1, 0.2, 0.3, 0.5)
 #: How often an annotation is taken to be right.
 ANNOTATOR = 0.95
 
@@ -133,7 +133,7 @@ class _Votes:
         )
 
 
-def _posterior(votes: np.ndarray, gold: np.ndarray, steps: int = 30) -> np.ndarray:
+def _posterior(votes: np.ndarray, gold: np.ndarray, shared: float, steps: int = 30) -> np.ndarray:
     """Probability of toxic per document under a generative model of the votes.
 
     Given the true label, each voter fires with a rate of its own, and the annotation is right
@@ -150,7 +150,7 @@ def _posterior(votes: np.ndarray, gold: np.ndarray, steps: int = 30) -> np.ndarr
         rest = votes - np.outer(label, p1) - np.outer(1 - label, p0)
         spread = np.sqrt((rest**2).mean(axis=0)) + 1e-6
         together = (rest.T @ rest) / len(rest) / np.outer(spread, spread)
-        weight = 1 / np.where(together > SHARED, together, 0).sum(axis=1).clip(1)
+        weight = 1 / np.where(together > shared, together, 0).sum(axis=1).clip(1)
         odds = votes @ (weight * np.log(p1 / p0)) + (1 - votes) @ (weight * np.log((1 - p1) / (1 - p0)))
         prior = np.clip(label.mean(), 1e-3, 1 - 1e-3)
         label = 1 / (1 + np.exp(-np.clip(odds + annotation + np.log(prior / (1 - prior)), -30, 30)))
@@ -167,17 +167,34 @@ def _fit_linear(x: np.ndarray, target: np.ndarray, penalty: float = 1.0, steps:
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         slope = x.T @ (p - target) + ridge * w
         bend = (x * (p * (1 - p) + 1e-6)[:, None]).T @ x + np.diag(ridge)
-        w -= np.linalg.solve(bend, slope)
+        step = np.linalg.solve(bend, slope)
+        w -= step
+        if np.abs(step).max() < 1e-6:
+            break
     return w[:-1], float(w[-1])
 
 
+def _choose_shared(x: np.ndarray, votes: np.ndarray, gold: np.ndarray, folds: int = 3) -> float:
+    """The correlation of SHARED whose classifiers best predict the annotations of rows left out."""
+    fold = np.arange(len(gold)) % folds
+    loss = []
+    for shared in SHARED:
+        total = 0.0
+        for k in range(folds):
+            own, rest = fold != k, fold == k
+            weights, bias = _fit_linear(x[own], _posterior(votes[own], gold[own], shared, 10))
+            total += np.logaddexp(0, (1 - 2 * gold[rest]) * (x[rest] @ weights + bias)).sum()
+        loss.append(total)
+    return SHARED[int(np.argmin(loss))]
+
+
 def learn_toxicity(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
     max_rows: int = 8_000, max_voters: int = 300, min_gain: float = 16.0,
 ) -> Model:
     """Fit voters, label model and classifier on documents with a 0/1 label.
 
-    At most ``max_rows`` labelled rows, chosen by a hash of the id, are used. A term becomes a
+    At most ``max_rows`` labelled ids, chosen by a hash, are used, each with one text. A term becomes a
     voter if the likelihood ratio of its documents' labels exceeds ``min_gain``. Rows with null
     labels are not used; if only one label occurs, every text scores by that label's share.
     """
@@ -185,7 +202,8 @@ def learn_toxicity(
     known = known.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
     chosen = sample_rows(known, "id", max_rows)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id")
+    sample = texts.join(F.broadcast(chosen), "id").groupBy("id", "toxic").agg(F.min("text").alias("text"))
+    sample = keep(sample, "labelled-texts")
     voters = _mine(sample, max_voters, min_gain)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -203,7 +221,8 @@ def learn_toxicity(
     if not len(rows):
         return Model([], np.zeros(2), -3.0)
     x = np.frombuffer(b"".join(rows["x"]), np.float32).reshape(-1, width).astype(float)
-    label = _posterior(x[:, : len(voters)] > 0, rows["toxic"].to_numpy())
+    votes, gold = x[:, : len(voters)] > 0, rows["toxic"].to_numpy()
+    label = _posterior(votes, gold, _choose_shared(x, votes, gold) if voters else SHARED[0])
     return Model(voters, *_fit_linear(x, label))
 
 

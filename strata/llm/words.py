@@ -18,8 +18,9 @@ import pyarrow.compute as pc
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 SLICE_BYTES = 4 << 20
 
-_BASE = 0x9E3779B97F4A7C15
-_INVERSE = pow(_BASE, -1, 1 << 64)
+#: Hashes of spans are polynomials modulo this prime, each at two bases. A sum of 2^32 terms fits 64 bits.
+_PRIME = (1 << 31) - 1
+_BASES = ((1103515245, 1640531527), (1812433253, 1566083941))
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -95,12 +96,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _fold(x: np.ndarray) -> np.ndarray:
+    """Numbers below 2^62 brought under 2^32 without changing them modulo the prime."""
+    return (x & np.uint64(_PRIME)) + (x >> np.uint64(31))
+
+
 def _power(base: int, n: int) -> np.ndarray:
-    """base ** 0, ..., base ** (n - 1) modulo 2 ** 64, kept up to a few slices' length."""
+    """base ** 0, ..., base ** (n - 1) modulo the prime, kept up to a few slices' length."""
     if base not in _powers or len(_powers[base]) < n:
-        steps = np.full(max(n, SLICE_BYTES + 1), base, np.uint64)
-        steps[:1] = 1
-        table = np.cumprod(steps, dtype=np.uint64)
+        table = np.ones(max(n, SLICE_BYTES + 1), np.uint64)
+        done, step = 1, base
+        while done < len(table):
+            more = min(done, len(table) - done)
+            table[done : done + more] = table[:more] * np.uint64(step) % np.uint64(_PRIME)
+            done, step = done + more, step * step % _PRIME
         if n > 4 * SLICE_BYTES:
             return table
         _powers[base] = table
@@ -108,25 +117,32 @@ def _power(base: int, n: int) -> np.ndarray:
 
 
 class SpanHash:
-    """64-bit hashes of any byte spans of one slice, from one running sum."""
+    """Hashes of any spans of a slice's bytes, or of other numbers below 2^31, from running sums.
+
+    Different spans get the same hash with a chance of about 2^-60 for each of their elements;
+    hashes of another ``seed`` are independent of that.
+    """
 
-    def __init__(self, data: np.ndarray) -> None:
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=self.sums[1:])
-        self.scale = _power(_INVERSE, len(data) + 1)
+    def __init__(self, data: np.ndarray, seed: int = 0) -> None:
+        values, self.parts = data.astype(np.uint64) + np.uint64(1), []
+        for base in _BASES[seed]:
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum(_fold(values * _power(base, len(data))), out=sums[1:])
+            self.parts.append((sums, _power(pow(base, -1, _PRIME), len(data) + 1)))
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        return mix((self.sums[end] - self.sums[start]) * self.scale[start])
+        high, low = ((sums[end] - sums[start]) % np.uint64(_PRIME) * scale[start] % np.uint64(_PRIME) for sums, scale in self.parts)
+        return mix(high << np.uint64(31) | low)
 
 
-def word_hashes(words: Words) -> np.ndarray:
-    return SpanHash(words.data).of(words.start, words.end)
+def word_hashes(words: Words, seed: int = 0) -> np.ndarray:
+    return SpanHash(words.data, seed).of(words.start, words.end)
 
 
-def window_hashes(hashes: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A hash of ``width`` consecutive values from every position that has so many."""
     n = max(0, len(hashes) - width + 1)
-    out = np.full(n, seed + width, np.uint64)
+    out = np.full(n, width, np.uint64)
     for i in range(width):
         out *= np.uint64(0xD6E8FEB86659FD93)
         out += hashes[i : i + n]

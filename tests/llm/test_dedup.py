@@ -45,6 +45,16 @@ def test_substrings_match_plain_version(docs, texts, width):
     assert got == want
 
 
+def test_long_words_of_a_treacherous_pattern_are_no_copies(spark):
+    """Words that are each other's complement have equal sums under powers of odd bases modulo 2^64."""
+    one = "".join("ab"[i.bit_count() % 2] for i in range(1024))
+    two = one.translate(str.maketrans("ab", "ba"))
+    rest = " ".join(f"w{i}" for i in range(19))
+    rows = [(1, f"{one} {rest}"), (2, f"{two} {rest}"), (3, f"{one} {rest}")]
+    got = dedup_substrings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: r["n_removed"] for r in got} == {1: 0, 2: 0, 3: 20}
+
+
 def test_substrings_of_repeated_rows_and_missing_ids(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = [(None, text), (5, text), (5, text), (7, text + " more"), (None, None)]

@@ -1,15 +1,18 @@
 """Source mixing and token packing."""
 
+import base64
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
 from strata.llm.mixing import find_exponent, in_mixed_order, mix_sources
-from strata.llm.packing import load_tokenizer, pack, pack_tokens
+from strata.llm import packing
+from strata.llm.packing import encode, load_tokenizer, pack, pack_tokens
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken")
 
@@ -80,7 +83,8 @@ def test_packed_rows_hold_every_document(docs, texts, length):
     pieces = defaultdict(list)
     for r in pack_tokens(docs, TOKENIZER, length).collect():
         ids = np.frombuffer(r["token_ids"], "<u2")
-        assert len(ids) == r["n_tokens"] == r["cu_seqlens"][-1] <= length
+        assert r["n_tokens"] == r["cu_seqlens"][-1] <= length == len(ids)
+        assert (ids[r["n_tokens"] :] == 50256).all()
         assert r["position_resets"] == r["cu_seqlens"][:-1]
         for doc, offset, a, b in zip(r["doc_ids"], r["doc_offsets"], r["cu_seqlens"], r["cu_seqlens"][1:]):
             pieces[doc].append((offset, ids[a:b].tolist()))
@@ -90,5 +94,27 @@ def test_packed_rows_hold_every_document(docs, texts, length):
         assert ids[-1] == 50256 and tokenizer.decode(ids[:-1]) == (text or "")
 
 
+def test_long_runs_of_white_space_keep_their_ids(monkeypatch):
+    tokenizer = load_tokenizer(TOKENIZER)
+    spaces = ["  ", "\n" * 30, " \t" * 9, "\u3000\xa0 \r\n", "\x1c\x1c", " " * 40]
+    texts = [a + s + b for s in spaces for a in ("", "x", "!") for b in ("", "y", "1", "'s", "\x1c", "é")]
+    want = [tokenizer.encode_ordinary(t) for t in texts]
+    monkeypatch.setattr(packing, "LONG_SPACE", re.compile(packing.LONG_SPACE.pattern.replace("10000", "2")))
+    assert [encode(TOKENIZER, t) for t in texts] == want
+
+
+def test_a_page_of_spaces_and_a_large_vocabulary(spark, tmp_path):
+    text = "a" + " " * 2_000_000 + "b\n"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    larger = tmp_path / "larger.tiktoken"
+    extra = (f"{base64.b64encode(b'~extra' + bytes([i])).decode()} {70_000 + i}\n" for i in range(3))
+    larger.write_text(open(TOKENIZER).read().rstrip("\n") + "\n" + "".join(extra))
+    for path, kind in ((TOKENIZER, "<u2"), (str(larger), "<u4")):
+        rows = pack_tokens(docs, path).collect()
+        parts = sorted((r["doc_offsets"][0], np.frombuffer(r["token_ids"], kind)[: r["n_tokens"]].tolist()) for r in rows)
+        ids = [i for _, part in parts for i in part]
+        assert load_tokenizer(path).decode(ids[:-1]) == text
+
+
 def test_packing_nothing(docs):
     assert pack_tokens(docs.limit(0), TOKENIZER).count() == 0

@@ -32,6 +32,18 @@ def test_statistics_match_plain_version(docs, texts):
     assert got == {doc: count(text) for doc, text in texts}
 
 
+def thue_morse(a, b):
+    """1024 letters that, with a and b exchanged, have the same sum under powers of any odd base modulo 2^64."""
+    return "".join(b if i.bit_count() % 2 else a for i in range(1024))
+
+
+def test_words_and_lines_of_a_treacherous_pattern_differ(spark):
+    one, two = thue_morse("a", "b"), thue_morse("b", "a")
+    rows = [(1, f"{one}\n{two}"), (2, f"{one} x y {two} x y"), (3, f"{one} x y {one} x y")]
+    got = text_statistics(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r["doc_id"]: (r["n_dup_lines"], r["n_repeat_words"]) for r in got} == {1: (0, 0), 2: (0, 0), 3: (0, 6)}
+
+
 def test_rules_separate_held_out_junk(spark):
     """Made-up junk: shouting and symbols; the rules must find it in texts they never saw."""
     rng = random.Random(5)
@@ -104,26 +116,26 @@ def test_bit_parallel_distance():
 def test_leaks_match_plain_version(spark):
     rng = random.Random(4)
     vocabulary = ["".join(rng.choice("abcdé") for _ in range(5)) for _ in range(60)]
-    items = [(i, " ".join(rng.choice(vocabulary) for _ in range(n))) for i, n in enumerate([4, 9, 25, 40, 70])]
+    items = [(i, " ".join(rng.choice(vocabulary) for _ in range(n))) for i, n in enumerate([1, 2, 4, 5, 6, 9, 11, 15, 25, 40, 70, 80])]
     docs = []
-    for i in range(150):
+    for i in range(240):
         words = [rng.choice(vocabulary) for _ in range(rng.randint(0, 60))]
-        item = items[i % 5][1].split()
+        item = items[i % 12][1].split()
         for _ in range(rng.randint(0, len(item) // 4 + 1)):
-            k = rng.randrange(len(item))
+            k = rng.randrange(len(item) + 1)
             item[k : k + rng.randint(0, 1)] = rng.choice([[], ["new"], ["so", "new"]])
         docs.append((i, " ".join(words[:20] + item + words[20:]).upper().replace(" ", rng.choice([" ", "\n", ", "]))))
-    docs += [(900, None), (901, ""), (902, "a b c d"), (None, items[2][1])]
+    docs += [(900, None), (901, ""), (902, "a b c d"), (None, items[8][1])]
     want = {}
     for doc, text in docs:
         for item, passage in items:
             n = len(passage.split())
             edits = distance(passage.split(), re.findall(r"[^\W_]+", (text or "").lower()))
-            if edits <= min(int(0.2 * n), n // 4 - 1):
+            if edits <= int(0.2 * n):
                 want[doc, item] = edits
     assert len(want) > 60
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id bigint, text string, item_id string")
-    bench = spark.createDataFrame([*items, items[0], (7, None), (8, ""), (9, "too short")], "item_id bigint, text string")
+    bench = spark.createDataFrame([*items, items[0], (7, None), (8, ""), (99, "not there")], "item_id bigint, text string")
     got = find_leaks(frame, bench).collect()
     assert {(r["doc_id"], r["item_id"]): r["n_edits"] for r in got} == want and len(got) == len(want)
     left = drop_leaks(frame, bench)

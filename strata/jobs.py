@@ -20,15 +20,22 @@ from pyspark.sql import functions as F
 from strata.functions.fingerprint import table_fingerprint as fingerprint_of
 from strata.functions.locale import date_fails, decimal_fails, parse_day_first_date, parse_decimal
 from strata.functions.text import composite_key as composite_key_of
-from strata.functions.text import WHITESPACE, tolerant_equal
+from strata.functions.text import WHITESPACE, key_part, tolerant_equal
 from strata.functions.time import ntz
 from strata.operators import profile
 from strata.operators.asof import as_of, as_of_join
 from strata.operators.checks import history_defects
 from strata.operators.dedup import last_per_key
-from strata.operators.history import FROM, KEY, SK
+from strata.operators.drift import compare_summaries, summarise_values
+from strata.operators.drivers import change_drivers
+from strata.operators.forecast import forecast_demand
+from strata.operators.history import FROM, KEY, SK, TO
 from strata.operators.history import latest_current_version as latest_open
+from strata.operators.nearby import nearest
+from strata.operators.references import shared_values
 from strata.operators.repair import repair_history
+from strata.operators.spelling import plain, suggest_members
+from strata.operators.timeline import align_histories
 from strata.plans import quality, reports, sales
 from strata.plans.entities import (
     ENTITIES,
@@ -40,15 +47,19 @@ from strata.plans.entities import (
     table_path,
 )
 from strata.plans.maintain import stores_over_loads, suppliers_over_loads
-from strata.plans.snowflake import FACT_COLUMNS, INTEGER_MEASURES, TABLES, CurrentView
+from strata.plans.snowflake import FACT_COLUMNS, INTEGER_MEASURES, TABLES, CurrentView, build_snowflake
 from strata.plans.staging import stage_all, staging_report
 from strata.plans.store import TableRef
 from strata.plans.warehouse import Warehouse, warehouse_for
+from strata.plans.withdrawal import WithdrawnView
 from strata.session import new_work_root
 
 # Point in time of the product_as_of report.
 PRODUCT_AS_OF = dt.datetime(2024, 9, 1, 0, 0, 0)
 
+# The load that the load_withdrawal job takes back.
+WITHDRAWN_LOAD = dt.datetime(2024, 10, 1, 3, 0, 0)
+
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
@@ -585,6 +596,87 @@ def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))
 
 
+def unmatched_name_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stores and managers probably meant by names that keep transactions out of the fact."""
+    wh = _wh(spark, source_dir)
+    tables, txn = _tables(wh), wh.current("transactions")
+    return _union([
+        suggest_members(txn, tables[table], column).select(
+            F.lit(column).alias("lookup"), "unmatched_name", "suggestion", "distance", F.col("n_rows").alias("transaction_rows"))
+        for column, table in (("store_name", "store"), ("manager_name", "manager"))
+    ])
+
+
+def contract_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Period by period, which store contracts the store list and the contract register hold."""
+    wh = _wh(spark, source_dir)
+    contract = F.nullif(plain("contract_name"), F.lit("")).alias("contract_name")
+    return align_histories({
+        "store_list": wh.versions("stores").select("store_code", contract, FROM, TO, "store_name", "address"),
+        "register": wh.versions("contracts").select("store_code", contract, FROM, TO),
+    }, ["store_code", "contract_name"])
+
+
+def measure_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the amounts of each load are distributed, and how far that is from the load before.
+
+    A load is read once; later ones are compared with its stored summary."""
+    wh = _wh(spark, source_dir)
+    values = {m: F.col(m) if m in INTEGER_MEASURES else parse_decimal(m) for m in MEASURES}
+    frames, before = [], None
+    for t in wh.load_times("transactions"):
+        now = _stored(wh, f"measure-summary-{t:%Y%m%d%H%M%S%f}", lambda t=t: summarise_values(wh.staged("transactions", t), values))
+        frames.append(compare_summaries(now, before).select(
+            ntz(t).alias("load_ts"), "measure", "value_count",
+            *[F.col(c).cast("decimal(18,4)").alias(c) for c in ("low", "middle", "high")], "distance"))
+        before = now
+    return _union(frames)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The few products, lines, groups, brands and manufacturers behind each month's change of revenue."""
+    wh = _wh(spark, source_dir)
+    changes = sales.revenue_changes(wh.current("transactions"), wh.current("products"))
+    levels = {"manufacturer_name": "manufacturer", "brand_code": "brand", "group_name": "group", "line_name": "line",
+              "product_code": "product"}
+    return change_drivers(changes, "month", levels)
+
+
+def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Next week's demand per product, for reordering, and how the method did so far."""
+    sold = _wh(spark, source_dir).current("transactions").select(
+        key_part("product_code").alias("product_code"), parse_day_first_date("date_text").alias("date"), "quantity_sold")
+    return forecast_demand(sold, "product_code", "date", "quantity_sold")
+
+
+def discover_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many values every two columns of different extracts share, to find undeclared relationships."""
+    wh = _wh(spark, source_dir)
+    return shared_values({name: wh.extract(name).select(*e.columns) for name, e in ENTITIES.items()})
+
+
+def nearby_counterparties(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other counterparties within 10 km of each, for planning visits."""
+    places = _tables(_wh(spark, source_dir))["counterparty"]
+    return nearest(places, "counterparty_id", "latitude", "longitude").withColumnRenamed("id", "counterparty_id")
+
+
+def load_withdrawal(spark: SparkSession, source_dir: str, load_ts: dt.datetime = WITHDRAWN_LOAD) -> DataFrame:
+    """Histories and snowflake as if one load had never arrived; rows before and after, per table."""
+    wh = _wh(spark, source_dir)
+    before, usual = _tables(wh), CurrentView(wh)
+    view = WithdrawnView(wh, load_ts)
+    after = {name: wh.store.read(ref) for name, ref in build_snowflake(wh, view, step="snowflake-corrected").items()}
+    pairs = [("history", name, usual.versions(name), view.versions(name)) for name in ENTITIES]
+    pairs += [("snowflake", name, before[name], after[name]) for name in TABLES]
+    counted = _union([
+        df.select(F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), F.lit(side).alias("side"))
+        for layer, name, *both in pairs for side, df in enumerate(both)
+    ]).groupBy("layer", "table_name").agg(F.count_if(F.col("side") == 0).alias("rows_before"), F.count_if(F.col("side") == 1).alias("rows_after"))
+    names = spark.createDataFrame([p[:2] for p in pairs], "layer string, table_name string")
+    return names.join(counted, ["layer", "table_name"], "left").fillna(0)
+
+
 # -- maintained dimensions --------------------------------------------------------
 def insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     return suppliers_over_loads(_wh(spark, source_dir))

@@ -47,11 +47,11 @@ COLUMN_COMMENTS = {
 
 
 def staging_comment(entity: str) -> str:
-    return f"{ENTITY_NAMES[entity]}: проверенная копия последней выгрузки"
+    return f"{ENTITY_NAMES.get(entity, entity)}: проверенная копия последней выгрузки"
 
 
 def history_comment(entity: str) -> str:
-    return f"{ENTITY_NAMES[entity]} с историчностью SCD2"
+    return f"{ENTITY_NAMES.get(entity, entity)} с историчностью SCD2"
 
 
 def with_comments(df: DataFrame) -> DataFrame:

@@ -126,6 +126,26 @@ def revenue_restatements(versions: DataFrame, loads: list) -> DataFrame:
     )
 
 
+def revenue_changes(transactions: DataFrame, products: DataFrame) -> DataFrame:
+    """Each product's change of revenue from one month with sales to the next, with its place in the catalogue."""
+    month = F.trunc(parse_day_first_date("date_text"), "month")
+    sold = transactions.select(key_part("product_code").alias("product_code"), month.alias("month"), _revenue().alias("revenue"))
+    sold = sold.where(F.col("month").isNotNull()).groupBy("month", "product_code").agg(F.sum("revenue").cast(SUM_TYPE).alias("revenue"))
+    months = sold.select("month").distinct()  # a handful of rows, also after many years
+    months = months.withColumn("next", F.lead("month").over(Window.orderBy("month")))
+    new, old = F.col("revenue"), F.lit(0).cast(SUM_TYPE)
+    both = F.array(
+        F.struct(F.col("month").alias("month"), new.alias("change"), old.alias("base")),
+        F.struct(F.col("next").alias("month"), (-new).alias("change"), new.alias("base")),
+    )
+    first = months.agg(F.min("month").alias("first"))
+    rows = sold.join(months, "month").select("product_code", F.inline(both)).join(F.broadcast(first), F.col("month") > F.col("first"))
+    path = ["manufacturer_name", "brand_code", "group_name", "line_name"]
+    names = products.select(key_part("product_code").alias("product_code"), *path)
+    rows = rows.groupBy("month", "product_code").agg(F.sum("change").alias("change"), F.sum("base").alias("base"))
+    return rows.join(names, "product_code", "left").select("month", *path, "product_code", "change", "base")
+
+
 def sales_mart(tables: dict[str, DataFrame]) -> DataFrame:
     """One wide row per fact row, with the names that its ids stand for."""
     products = (

@@ -314,6 +314,8 @@ class CurrentView:
         return "-".join(str(self._state(name).version) for name in self.wh.entities())
 
     def _state(self, name: str):
+        if not self.back:
+            return self.wh.final_state(name)
         states = self.wh.history_states(name)
         return states[max(0, len(states) - 1 - self.back)]
 

@@ -53,18 +53,19 @@ def format_conversations(
     ``loss_spans`` are the places (first character from 0, number of characters) of what the
     assistant says, the part that a model learns. ``parse`` returns the turns as they were.
     Turns are in the order of their number, equal ones by role and text. A null role or text
-    is empty; a line feed in a role is a space. Repeated rows are repeated turns, rows without
-    a conversation id are one conversation. Other columns are ignored.
+    is empty; a line feed in a role is a space. Repeated rows are repeated turns, and a row without
+    a conversation id is a conversation of its own. Other columns are ignored.
     """
     rows = turns.select(
         F.col(conv_col).alias("conv_id"),
+        F.when(F.col(conv_col).isNull(), F.monotonically_increasing_id()).alias("alone"),
         F.struct(
             F.col(turn_col).alias("turn"),
             F.translate(F.coalesce(F.col(role_col), F.lit("")), "\n", " ").alias("role"),
             F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         ).alias("t"),
     )
-    talks = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    talks = rows.groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list("t")).alias("turns"))
     said = F.transform("turns", lambda t: F.struct(t["role"].alias("role"), t["text"].alias("text")))
     safe = F.transform("turns", lambda t: F.struct(escape(t["role"]).alias("role"), escape(t["text"]).alias("text")))
     plain = talks.withColumn("parts", _render(F.col("turns")))

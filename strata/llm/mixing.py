@@ -68,7 +68,7 @@ def find_exponent(shares: DataFrame, entropy: float | None = None, max_repeats:
 
 
 def mix_sources(
-    docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", text_col: str = "text", length_col: str | None = None,
     entropy: float | None = None, max_repeats: float | None = 2.0, block_tokens: int = 10_000_000, seed: int = 0,
 ) -> DataFrame:
     """Repeat and order the documents so that every block of the result has the target weights.
@@ -79,13 +79,17 @@ def mix_sources(
     where the source's token budget is used up, to within 1/STEPS of the source. Each
     permutation is spread evenly over all blocks.
 
-    A null source is a source of its own. Sources without any token are read once. Repeated
-    rows are read as often as they occur; rows without an id too. Columns of the input named
+    A text's tokens are its words, or the number in ``length_col``, such as the tokens of a
+    vocabulary, where words say little about a text's length. A null source is a source of its own.
+    Sources without any token are read once. Repeated rows are read as often as they occur; a row
+    without an id is placed by its text. Columns of the input named
     ``mix_...`` are replaced.
     """
+    tokens = F.coalesce(F.col(length_col), F.lit(0)).cast("bigint") if length_col else count_words(F.col(text_col))
+    key = F.coalesce(F.col(id_col), F.xxhash64(text_col).cast(docs.schema[id_col].dataType))
     names = [c for c in docs.columns if not c.startswith("mix_")]
     rows = docs.select(F.struct(*names).alias("doc"), F.struct(F.col(source_col).alias("s")).alias("source"),
-                       count_words(F.col(text_col)).alias("mix_tokens"), F.col(id_col).alias("id"))
+                       tokens.alias("mix_tokens"), key.alias("id"))
 
     def place(epoch: Column) -> Column:
         """Where in a permutation of its source a document stands, from 0 to under 1."""

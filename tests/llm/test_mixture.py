@@ -60,6 +60,16 @@ def test_blocks_have_the_target_weights(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_given_lengths_and_missing_ids(spark):
+    rows = [(i if i < 500 else None, "a" if i % 2 else "b", f"text{i}", 90 if i % 2 else 10) for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, text string, n bigint")
+    mixed = mix_sources(docs, max_repeats=3.0, length_col="n", block_tokens=5_000).collect()
+    read = Counter(r["text"] for r in mixed)
+    assert len(read) == 1000 and sum(r["mix_tokens"] for r in mixed if r["source"] == "a") == 45_000
+    assert sum(r["mix_tokens"] for r in mixed if r["source"] == "b") == pytest.approx(15_000, rel=0.02)
+    assert len({r["mix_block"] for r in mixed if r["doc_id"] is None}) > 5
+
+
 def test_best_fit_decreasing():
     rng = random.Random(9)
     for length in (1, 7, 64, 100):

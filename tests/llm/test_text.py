@@ -163,6 +163,8 @@ def test_conversations_read_back(spark):
         assert [tuple(t) for t in got[c]["turns"]] == own
         assert got[c]["learned"] == "".join(t for r, t in own if r == "assistant")
     assert format_conversations(rows.limit(0)).count() == 0
+    lost = format_conversations(rows.withColumn("conv_id", F.lit(None).cast("bigint")))
+    assert lost.count() == len(turns) and lost.where("conv_id IS NOT NULL").count() == 0
 
 
 def test_control_strings_in_texts_never_reach_the_model(spark):

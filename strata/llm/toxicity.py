@@ -30,6 +30,8 @@ STEMS = (4, 5, 6, 7)
 MIN_PRECISION = 0.7
 #: Correlations from which two voters may share their evidence; the labels for learning decide which.
 SHARED = (0.1, 0.2, 0.3, 0.5)
+#: Terms that a task counts before it hands the counts on.
+MAX_TERMS = 100_000
 #: How often an annotation is taken to be right.
 ANNOTATOR = 0.95
 
@@ -58,14 +60,20 @@ def _mine(sample: DataFrame, max_voters: int, min_gain: float) -> list[str]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
+
+        def counted() -> pa.RecordBatch:
+            terms = list(seen[0].keys() | seen[1].keys())
+            columns = [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in seen)]
+            for c in seen:
+                c.clear()
+            return pa.RecordBatch.from_arrays(columns, ["term", "clean", "toxic"])
+
         for batch in batches:
-            for text, toxic in zip(batch.column("text").to_pylist(), batch.column("toxic").to_pylist()):
-                seen[toxic].update(_terms(text))
-        terms = list(seen[0] | seen[1])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(terms, pa.string()), *(pa.array([c[t] for t in terms], pa.int64()) for c in seen)],
-            ["term", "clean", "toxic"],
-        )
+            for text, toxic in zip(batch.column("text"), batch.column("toxic").to_pylist()):
+                seen[toxic].update(_terms(text.as_py()))
+                if len(seen[0]) + len(seen[1]) > MAX_TERMS:
+                    yield counted()
+        yield counted()
 
     size = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     if len(size) < 2:

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 #: Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: Hashes of spans are polynomials modulo this prime, each at two bases. A sum of 2^32 terms fits 64 bits.
 _PRIME = (1 << 31) - 1
@@ -110,6 +110,7 @@ def _power(base: int, n: int) -> np.ndarray:
             more = min(done, len(table) - done)
             table[done : done + more] = table[:more] * np.uint64(step) % np.uint64(_PRIME)
             done, step = done + more, step * step % _PRIME
+        table = table.astype(np.uint32)
         if n > 4 * SLICE_BYTES:
             return table
         _powers[base] = table
@@ -124,10 +125,13 @@ class SpanHash:
     """
 
     def __init__(self, data: np.ndarray, seed: int = 0) -> None:
-        values, self.parts = data.astype(np.uint64) + np.uint64(1), []
+        self.parts = []
         for base in _BASES[seed]:
             sums = np.zeros(len(data) + 1, np.uint64)
-            np.cumsum(_fold(values * _power(base, len(data))), out=sums[1:])
+            terms = sums[1:]
+            np.add(data, 1, out=terms, dtype=np.uint64)
+            terms *= _power(base, len(data))
+            np.cumsum(_fold(terms), out=terms)
             self.parts.append((sums, _power(pow(base, -1, _PRIME), len(data) + 1)))
 
     def of(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:

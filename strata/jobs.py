@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,6 +32,7 @@ from strata.operators.drivers import change_drivers
 from strata.operators.forecast import forecast_demand
 from strata.operators.history import FROM, KEY, SK, TO
 from strata.operators.history import latest_current_version as latest_open
+from strata.operators.keys import minimal_keys
 from strata.operators.nearby import nearest
 from strata.operators.references import shared_values
 from strata.operators.repair import repair_history
@@ -649,6 +651,25 @@ def demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return forecast_demand(sold, "product_code", "date", "quantity_sold")
 
 
+def discover_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest column combinations that identify a row of each load, to choose or check business keys.
+
+    Amounts are left out. The distinct normalised rows of a load are stored once and searched from there."""
+    wh = _wh(spark, source_dir)
+
+    def search(name: str, t: dt.datetime) -> list[tuple]:
+        columns = [c for c in ENTITIES[name].columns if c not in {"vat", *MEASURES}]
+        rows = _stored(wh, f"key-search-{name}-{t:%Y%m%d%H%M%S%f}",
+                       lambda: wh.staged(name, t).select(*[key_part(c).alias(c) for c in columns]).distinct())
+        return [(name, t, ", ".join(key), total, surplus) for key, total, surplus in minimal_keys(rows)]
+
+    loads = [(name, t) for name in ENTITIES for t in wh.load_times(name)]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        found = [row for rows in pool.map(lambda load: search(*load), loads) for row in rows]
+    return spark.createDataFrame(
+        found, "entity string, load_ts timestamp_ntz, key_columns string, rows bigint, surplus_rows bigint")
+
+
 def discover_references(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many values every two columns of different extracts share, to find undeclared relationships."""
     wh = _wh(spark, source_dir)

@@ -737,7 +737,7 @@ def snowflake_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     store = wh.store
     before = build_snowflake(wh, CurrentView(wh, back=1), step="snowflake-before-last-load")
     previous = {k: store.read(v) for k, v in before.items()}
-    after = build_snowflake(wh, CurrentView(wh), step="snowflake-refreshed", previous=previous)
+    after = build_snowflake(wh, CurrentView(wh), step="snowflake-refreshed", previous=previous, follow=True)
     frames = []
     for name in TABLES:
         _, keys, id_col = REFRESH_RULES[name]

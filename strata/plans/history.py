@@ -204,6 +204,14 @@ class EntityHistory:
         """What the load of ``state`` did to each key: _bkey, action, changed_columns."""
         return self._part(state.table, ACTION_PART).select(KEY, "action", "changed_columns")
 
+    def changes(self, state: HistoryState) -> DataFrame:
+        """The versions that the load of ``state`` opened or closed."""
+        opened = self.open_rows(state)
+        if state.load_ts is None:
+            return opened.where(F.lit(False))
+        closed = self._part(state.table, CLOSED_PART).select(opened.columns)
+        return opened.where(F.col(FROM) == ntz(state.load_ts)).unionByName(closed)
+
     # -- merging ----------------------------------------------------------------
     def apply(
         self, state: HistoryState, staged: DataFrame, load_ts: dt.datetime, version: int | None = None

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.functions.locale import date_fails, decimal_fails, parse_coordinate, parse_day_first_date, parse_decimal
+from strata.functions.text import all_true
 from strata.operators.dedup import pick_per_key
 from strata.operators.history import FROM, SK
-from strata.operators.modelling import distinct_dimension, distinct_members, key_lookup, with_ids
+from strata.operators.modelling import distinct_dimension, distinct_members, key_lookup, smallest_id_per, with_ids
 from strata.plans.catalog import SNOWFLAKE_COMMENTS
 from strata.plans.entities import MEASURES
 
@@ -332,6 +333,13 @@ class CurrentView:
         hist = self.wh.history(name)
         return history_output(hist.versions(self._state(name)), hist.entity)
 
+    def changes(self, name: str) -> DataFrame:
+        """Versions that the last load of this view opened or closed."""
+        from strata.plans.history import history_output
+
+        hist = self.wh.history(name)
+        return history_output(hist.changes(self._state(name)), hist.entity)
+
 
 # How each table is refreshed in place: (mode, natural key, generated id or None).
 REFRESH_RULES = {
@@ -382,12 +390,39 @@ def refresh_table(existing: DataFrame, rebuilt: DataFrame, mode: str, keys: list
     return known.unionByName(kept).unionByName(added)
 
 
-def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | None = None) -> dict:
+# Transactions compete for a place in the fact only within an order line's order and product.
+ORDER_PRODUCT = ["order_code", "product_code"]
+
+
+def _among(rows: DataFrame, listed: DataFrame, columns: list[str], how: str) -> DataFrame:
+    """Rows whose ``columns`` are listed (``how="left_semi"``) or not (``"left_anti"``); null equals null."""
+    listed = listed.select(*[F.col(c).alias(f"__{c}") for c in columns])
+    return rows.join(listed, all_true([F.col(c).eqNullSafe(F.col(f"__{c}")) for c in columns]), how)
+
+
+def affected_order_products(
+    transactions: DataFrame, changes: DataFrame, dims: dict[str, DataFrame], previous: dict[str, DataFrame]
+) -> DataFrame:
+    """The (order_code, product_code) pairs whose fact rows may differ from the previous snowflake:
+    those of changed transactions, and those with a value that now finds another dimension row."""
+    found = changes.select(*ORDER_PRODUCT)
+    for _, column, table, dim_column, id_col in FACT_LOOKUPS:
+        now, before = (smallest_id_per(t[table], dim_column, id_col) for t in (dims, previous))
+        moved = now.join(before, [dim_column, id_col], "left_anti").select(F.col(dim_column).alias(column))
+        found = found.union(transactions.join(moved, column, "left_semi").select(*ORDER_PRODUCT))
+    return found.distinct()
+
+
+def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | None = None, *, follow: bool = False) -> dict:
     """Build, check and publish all seventeen tables; returns name -> TableRef.
 
     ``view`` chooses the history version (default: after the last load).
     With ``previous`` (name -> DataFrame of an existing snowflake) every
     table is refreshed in place by ``REFRESH_RULES`` instead of renumbered.
+    With ``follow`` too, the existing snowflake must show the histories before
+    the last load of ``view``: members come from the transactions which that
+    load changed, and only the fact rows that it can affect are resolved
+    again. The result equals a full refresh.
     Integrity checks run on the written tables before the version is
     committed under ``step`` and the history versions it shows; a failure
     leaves the previous snowflake (if any) published. The same histories are
@@ -408,15 +443,20 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
     stores = view.current("stores")
     contracts = view.current("contracts")
     transactions = view.current("transactions")
+    changes = view.changes("transactions") if follow else None
+    sources = transactions if changes is None else changes
 
     refs: dict = {}
     dims: dict[str, DataFrame] = {}
+    kept = None  # fact rows taken over as they are
 
     def put(name: str, df: DataFrame, partition_by=()):
         if previous is not None and name in REFRESH_RULES:
             mode, keys, id_col = REFRESH_RULES[name]
             prev = previous[name].select(*df.columns)
             df = refresh_table(prev, df, mode, keys, id_col)
+            if name == "transaction" and kept is not None:
+                df = df.unionByName(kept.select(*df.columns))
         if name == "transaction":  # few files per month; Spark splits months that are large
             df, partition_by = df.hint("rebalance", "month"), ("month",)
         refs[name] = store.write(df, f"{step}/{name}", partition_by, SNOWFLAKE_COMMENTS.get(name, ""))
@@ -432,12 +472,12 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
         "manufacturer": lambda: dim_manufacturer(products),
         "city": lambda: dim_city(counterparties),
         "store": lambda: dim_store(stores),
-        "supplier": lambda: dim_supplier(transactions),
+        "supplier": lambda: dim_supplier(sources),
         "branch": lambda: dim_branch(view.versions("counterparties")),
-        "deal_type": lambda: dim_deal_type(transactions),
-        "delivery_type": lambda: dim_delivery_type(transactions),
-        "transaction_type": lambda: dim_transaction_type(transactions),
-        "orders": lambda: dim_orders(transactions),
+        "deal_type": lambda: dim_deal_type(sources),
+        "delivery_type": lambda: dim_delivery_type(sources),
+        "transaction_type": lambda: dim_transaction_type(sources),
+        "orders": lambda: dim_orders(sources),
         "contract": lambda: dim_contract(contracts),
     })
     level({
@@ -453,9 +493,21 @@ def build_snowflake(wh, view=None, step: str = "snowflake", previous: dict | Non
         "product_line_strict": lambda: dim_product_line_strict(products, dims["brand"], dims["product_group"]),
     })
     level({"product": lambda: dim_product(products, dims["brand"], dims["product_group"], dims["product_line"])})
+    if changes is not None:
+        affected = store.read(store.write(affected_order_products(transactions, changes, dims, previous), f"{step}/affected"))
+        transactions = _among(transactions, affected, ORDER_PRODUCT, "left_semi")
+        ids = affected
+        for table, column, id_col in (("orders", "order_code", "order_id"), ("product", "product_code", "product_id")):
+            ids = key_lookup(ids, dims[table], column, column, id_col)
+        fact_ids = ["order_id", "product_id"]
+        kept = previous["transaction"].join(ids, fact_ids, "left_anti")
+        kept_rejects = _among(previous["transaction_rejects"], affected, ORDER_PRODUCT, "left_anti")
+        previous = previous | {"transaction": previous["transaction"].join(ids, fact_ids, "left_semi")}
     resolved = resolve_transactions(transactions, dims).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fact, rejects = fact_and_rejects(resolved)
+        if kept is not None:
+            rejects = rejects.unionByName(kept_rejects)
         level({
             "transaction": lambda: fact,
             "transaction_rejects": lambda: rejects,

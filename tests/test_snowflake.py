@@ -202,6 +202,20 @@ def test_incremental_refresh_keeps_ids_of_persisting_rows(built):
         assert len(set(new.values())) == len(new), name
 
 
+def test_following_the_last_load_equals_a_full_refresh(built):
+    from strata.plans.snowflake import TABLES, CurrentView, build_snowflake
+
+    wh, _ = built["odd"]
+    before = {k: wh.store.read(v) for k, v in build_snowflake(wh, CurrentView(wh, back=1), step="before").items()}
+    full = build_snowflake(wh, step="after", previous=before)
+    followed = build_snowflake(wh, step="followed", previous=before, follow=True)
+    for name in [*TABLES, "transaction_rejects", "product_rejects"]:
+        want, got = wh.store.read(full[name]), wh.store.read(followed[name])
+        assert Counter(want.collect()) == Counter(got.select(*want.columns).collect()), name
+    changed, resolved = CurrentView(wh).changes("transactions"), wh.current("transactions")
+    assert 0 < changed.count() and 0 < before["transaction"].count() < resolved.count()
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_cross_layer_laws(spark, built, scale):
     source = data_dir(scale)

@@ -28,6 +28,8 @@ from strata.llm.words import slices, split_words
 #: Pairs of one block are compared in cells of at most this many fingerprints squared.
 CELL = 4096
 PIVOTS = 32
+#: Tasks that share the members of one group when they are given its name.
+NAME_PARTS = 32
 
 
 def _fingerprint(hashes: np.ndarray) -> int:
@@ -187,9 +189,14 @@ def near_duplicates(
     nodes = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
     links = keep(link_fingerprints(nodes.select("fp"), max_bits), "fingerprint-links")
     groups = connected_components(links)
-    named = nodes.join(groups.withColumnRenamed("node", "fp"), "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    names = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(named.select("fp", "root"), "fp").join(names, "root").select("doc_id", "fp", "component_id")
+    linked = nodes.join(groups, nodes["fp"] == groups["node"]).select("fp", "first", "root")
+    # Each name is repeated once per part, so that the members of a large group meet it in many tasks.
+    names = linked.groupBy("root").agg(F.min("first").alias("component_id"))
+    names = names.withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(NAME_PARTS - 1).cast("bigint"))))
+    named = linked.withColumn("part", F.pmod(F.xxhash64("fp"), F.lit(NAME_PARTS))).join(names, ["root", "part"])
+    components = nodes.join(named.select("fp", "component_id"), "fp", "left")
+    components = components.select("fp", F.coalesce("component_id", "first").alias("component_id"))
+    return prints.join(components, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(

@@ -191,7 +191,6 @@ def merge_snapshot(
     load_ts: dt.datetime,
     next_key: int,
     *,
-    close_missing: bool = True,
     staged_metrics: tuple[Observation, list[Column]] | None = None,
 ) -> MergeOutput:
     """Apply one full snapshot taken at ``load_ts`` to the open versions.
@@ -204,17 +203,15 @@ def merge_snapshot(
     output, partitioned by ``_part``, evaluates the join a single time.
 
     New versions get surrogate keys from ``next_key`` upwards in source order
-    (file, then row number). With ``close_missing=False`` a key absent from
-    the snapshot stays open (for incremental feeds). ``staged_metrics`` (an
-    observation and its aggregate expressions) is collected over the staged
-    rows while the merge runs, at no extra pass.
+    (file, then row number). ``staged_metrics`` (an observation and its
+    aggregate expressions) is collected over the staged rows while the merge
+    runs, at no extra pass.
     """
     observed = staged.observe(staged_metrics[0], *staged_metrics[1]) if staged_metrics else staged
     diff = diff_snapshot(open_rows, observed, spec)
     file_col, row_col = spec.order_cols
-    closing = [CHANGED, DELETED] if close_missing else [CHANGED]
     has_open = F.col(SK).isNotNull()
-    closes = has_open & ((F.col(_RANK) > 1) | F.col("action").isin(closing))
+    closes = has_open & ((F.col(_RANK) > 1) | F.col("action").isin(CHANGED, DELETED))
     cached = diff.select(
         "*",
         has_open.alias("__has_open"),
@@ -285,8 +282,3 @@ def as_merge_output(history: DataFrame, spec: HistorySpec) -> DataFrame:
         F.lit(None).cast("string").alias("action"),
         F.lit(None).cast("string").alias("changed_columns"),
     )
-
-
-def valid_at(history: DataFrame, at: Column) -> Column:
-    """Half-open validity test ``effective_from <= at < effective_to``."""
-    return (F.col(FROM) <= at) & (at < F.col(TO))

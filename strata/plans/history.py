@@ -92,7 +92,6 @@ class EntityHistory:
         entity: Entity,
         initial: DataFrame | None = None,
         *,
-        close_missing: bool = True,
         prefix: str = "history",
         on_duplicate: str = "last",
     ):
@@ -103,7 +102,6 @@ class EntityHistory:
         self.entity = entity
         self.spec = entity.spec
         self.initial = initial
-        self.close_missing = close_missing
         self.prefix = prefix
 
     def _step(self, version: int) -> str:
@@ -217,8 +215,8 @@ class EntityHistory:
         self, state: HistoryState, staged: DataFrame, load_ts: dt.datetime, version: int | None = None
     ) -> HistoryState:
         """Merge one snapshot and commit the resulting version (by default the
-        version after ``state``; an incremental feed that re-merges a load
-        from an earlier base passes a later, unused version number)."""
+        version after ``state``; a caller that merges onto an earlier state
+        passes a later, unused version number)."""
         if state.watermark is not None and load_ts < state.watermark:
             raise ValueError(
                 f"{self.entity.name}: load time {load_ts} is earlier than the stored history ({state.watermark})"
@@ -244,7 +242,6 @@ class EntityHistory:
             self.spec,
             load_ts,
             state.next_key,
-            close_missing=self.close_missing,
             staged_metrics=(profile_obs, profile),
         )
         action = F.col("action")
@@ -270,8 +267,6 @@ class EntityHistory:
         }
         self._log_profile(load_ts, prof, stats)
         expected_open = stats["new_keys"] + stats["changed_keys"] + stats["unchanged_keys"]
-        if not self.close_missing:
-            expected_open += stats["deleted_keys"]
         if stats["open_rows"] != expected_open:
             # Open versions must match the keys one to one; the version stays unpublished.
             raise ValueError(f"{self.entity.name} @ {load_ts}: {stats['open_rows']} open versions "

@@ -61,18 +61,29 @@ def order_products(transactions: DataFrame) -> DataFrame:
     return _with_product(sold).select("order_code", "product_code").distinct()
 
 
-def bought_together(baskets: DataFrame) -> DataFrame:
+def basket_pairs(baskets: DataFrame, block: int) -> DataFrame:
+    """``product_a`` and ``product_b`` of every two products of an order, once per order.
+
+    The products of a large order are dealt to groups of about ``block``, and every two groups meet
+    in a join key of their own. So no task pairs up a whole order that thousands of products share.
+    """
+    sizes = baskets.groupBy("order_code").agg(F.ceil(F.count("*") / block).cast("int").alias("groups"))
+    dealt = baskets.join(sizes, "order_code").withColumn("own", F.pmod(F.hash("product_code"), "groups"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)))
+    a = dealt.select("order_code", F.col("own").alias("row"), F.col("other").alias("column"), F.col("product_code").alias("product_a"))
+    b = dealt.select("order_code", F.col("other").alias("row"), F.col("own").alias("column"), F.col("product_code").alias("product_b"))
+    return a.join(b, ["order_code", "row", "column"]).where("product_a < product_b").select("product_a", "product_b")
+
+
+def bought_together(baskets: DataFrame, block: int = 1000) -> DataFrame:
     """Every pair of products that share an order, and how much more often than by chance.
 
     ``baskets`` has each product of an order once; it is read several times, so pass a stored table.
+    Orders of more than ``block`` products are paired up in parts.
     """
     n = baskets.select("order_code").distinct().count()
     single = baskets.groupBy("product_code").agg(F.count("*").alias("n"))
-    a = baskets.select("order_code", F.col("product_code").alias("product_a"))
-    b = baskets.select("order_code", F.col("product_code").alias("product_b"))
-    pairs = a.join(b, "order_code").where("product_a < product_b").groupBy("product_a", "product_b").agg(
-        F.count("*").alias("baskets_both")
-    )
+    pairs = basket_pairs(baskets, block).groupBy("product_a", "product_b").agg(F.count("*").alias("baskets_both"))
     for side in ("a", "b"):
         pairs = pairs.join(single.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
     by_chance = F.col("baskets_a").cast("double") * F.col("baskets_b")

@@ -79,6 +79,14 @@ def test_products_bought_together_match_all_pairs_of_each_order(spark, current):
         assert r["lift"] == pytest.approx(both[a, b] * len(baskets) / (single[a] * single[b]))
 
 
+def test_large_orders_are_paired_up_in_parts_without_loss(spark):
+    orders = {1: range(60), 2: range(50, 57), 3: [4], None: []}
+    baskets = spark.createDataFrame([(o, f"p{i:02}") for o, items in orders.items() for i in items],
+                                    "order_code long, product_code string")
+    got = Counter(map(tuple, sales.basket_pairs(baskets, 7).collect()))
+    assert got == Counter(pair for items in orders.values() for pair in combinations([f"p{i:02}" for i in items], 2))
+
+
 def test_restatements_match_the_versions_in_force(spark, wh):
     versions = [r for r in wh.versions("transactions", with_key=True).collect() if model.parse_date(r["date_text"])]
     want, old = {}, {}

@@ -72,7 +72,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge all documents by fixed limits and by rules learned from the quality labels."""
     stats = keep(text_statistics(table(spark, folder, "documents")), "text-statistics")
     rules = learn_rules(stats.join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"), "quality")
-    return apply_rules(stats, rules)
+    judged = apply_rules(stats, rules)
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *[c for c in judged.columns if c not in first])
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:

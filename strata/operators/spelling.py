@@ -67,10 +67,13 @@ def nearest_names(names: DataFrame, known: DataFrame, max_edits: int = 2) -> Dat
 
     Both tables have distinct texts in a column ``name``. The distance is the fewest characters to
     insert, delete or replace. Names with no known one within ``max_edits`` have no row.
+
+    A name has hundreds of forms, which size estimates do not foresee, so the forms are always joined
+    by a shuffle: a broadcast would gather all of them on the driver.
     """
     index = known.select(F.col("name").alias("match"), F.explode(forms("name", max_edits)).alias("form"))
     asked = names.select("name", F.explode(forms("name", max_edits)).alias("form"))
-    pairs = asked.join(index, "form").where(F.abs(F.length("name") - F.length("match")) <= max_edits)
+    pairs = asked.join(index.hint("merge"), "form").where(F.abs(F.length("name") - F.length("match")) <= max_edits)
     near = pairs.select("name", "match").distinct().withColumn("distance", F.levenshtein("name", "match", max_edits))
     near = near.where("distance >= 0").withColumn("best", F.min("distance").over(Window.partitionBy("name")))
     return near.where("distance = best").drop("best")

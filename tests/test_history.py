@@ -12,7 +12,7 @@ import model
 from conftest import data_dir
 from strata import jobs
 from strata.plans.entities import ENTITIES
-from strata.plans.warehouse import warehouse_for
+from strata.plans.warehouse import Warehouse, warehouse_for
 
 SCALES = ["sf0.01", "odd"]
 
@@ -144,3 +144,10 @@ def test_history_version_counts_follow_the_actions(spark, warehouses):
         c = got[(r["entity"], r["load_ts"])]
         assert c["opened_versions"] == r["new_keys"] + r["changed_keys"]
         assert c["open_versions"] == r["open_rows"]
+
+
+def test_a_small_merge_writes_one_file_of_each_kind(spark):
+    wh = Warehouse(spark, data_dir("odd"))
+    folder = wh.final_state("stores").table.path
+    files = spark.read.parquet(folder).select("_part", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("_part").count().where("count > 1").collect() == []

@@ -44,3 +44,12 @@ def test_a_month_filter_prunes_fact_partitions(spark):
     fact = jobs._tables(warehouse_for(spark, data_dir("sf0.01")))["transaction"]
     plan = _plan(fact.where(F.col("month") == F.lit("2024-03-01").cast("date")).select("revenue_with_vat"))
     assert "PartitionFilters: [isnotnull(month" in plan
+
+
+def test_a_merge_does_not_sort_staged_rows_before_their_shuffle(spark):
+    from strata.operators.history import diff_snapshot
+
+    wh = warehouse_for(spark, data_dir("sf0.001"))
+    opened = wh.history("transactions").open_rows(wh.final_state("transactions"))
+    staged = wh.staged("transactions", wh.load_times("transactions")[0])
+    assert "SortAggregate" not in _plan(diff_snapshot(opened, staged, wh.entity("transactions").spec))

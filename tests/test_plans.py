@@ -53,3 +53,14 @@ def test_a_merge_does_not_sort_staged_rows_before_their_shuffle(spark):
     opened = wh.history("transactions").open_rows(wh.final_state("transactions"))
     staged = wh.staged("transactions", wh.load_times("transactions")[0])
     assert "SortAggregate" not in _plan(diff_snapshot(opened, staged, wh.entity("transactions").spec))
+
+
+def test_a_large_dimension_is_not_broadcast(spark, monkeypatch):
+    from strata.plans import store
+
+    wh = warehouse_for(spark, data_dir("sf0.001"))
+    refs = wh.snowflake()
+    fact = wh.store.read(refs["transaction"])
+    assert refs["product"].rows == wh.store.read(refs["product"]).count()
+    monkeypatch.setattr(store, "FEW_ROWS", refs["product"].rows - 1)
+    assert "BroadcastHashJoin" not in _plan(fact.join(wh.store.read(refs["product"]).select("product_id"), "product_id"))

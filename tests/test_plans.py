@@ -64,3 +64,12 @@ def test_a_large_dimension_is_not_broadcast(spark, monkeypatch):
     assert refs["product"].rows == wh.store.read(refs["product"]).count()
     monkeypatch.setattr(store, "FEW_ROWS", refs["product"].rows - 1)
     assert "BroadcastHashJoin" not in _plan(fact.join(wh.store.read(refs["product"]).select("product_id"), "product_id"))
+
+
+def test_a_merge_shuffles_rows_once(spark):
+    from strata.operators.history import diff_snapshot
+
+    wh = warehouse_for(spark, data_dir("sf0.001"))
+    opened = wh.history("transactions").open_rows(wh.final_state("transactions"))
+    staged = wh.staged("transactions", wh.load_times("transactions")[0])
+    assert _plan(diff_snapshot(opened, staged, wh.entity("transactions").spec)).count("Exchange hashpartitioning") == 1

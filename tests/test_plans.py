@@ -73,3 +73,15 @@ def test_a_merge_shuffles_rows_once(spark):
     opened = wh.history("transactions").open_rows(wh.final_state("transactions"))
     staged = wh.staged("transactions", wh.load_times("transactions")[0])
     assert _plan(diff_snapshot(opened, staged, wh.entity("transactions").spec)).count("Exchange hashpartitioning") == 1
+
+
+def test_dimensions_are_joined_to_each_other_without_a_broadcast(spark, monkeypatch):
+    from strata.plans import snowflake
+
+    def dim_brand(products, manufacturer):
+        raise InterruptedError(_plan(products.join(manufacturer, "manufacturer_name")))
+
+    monkeypatch.setattr(snowflake, "dim_brand", dim_brand)
+    with pytest.raises(InterruptedError) as stopped:
+        snowflake.build_snowflake(warehouse_for(spark, data_dir("sf0.001")), step="snowflake-again")
+    assert "SortMergeJoin" in str(stopped.value) and "Broadcast" not in str(stopped.value)
